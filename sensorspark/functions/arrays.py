@@ -52,20 +52,29 @@ def array_mean(col) -> Column:
     return array_sum(c) / F.size(c)
 
 
-def zscore(col) -> Column:
-    """Each sample minus the record mean over the population deviation.
-
-    A flat record becomes zeros, an empty one stays empty and a null one
-    stays null.
+def with_zscore(df, col: str, out: str | None = None):
+    """Replace (or add as ``out``) each sample by ``(x - mean) / sd`` with the
+    record's mean and population deviation.
+
+    The statistics are computed once per record in their own columns
+    before the element-wise ``transform``; referring to an aggregate inside
+    the lambda would recompute it for every sample.  A flat record becomes
+    zeros, an empty one stays empty and a null one stays null.
     """
-    c = _c(col)
+    out = out or col
+    c = F.col(col)
     n = F.size(c).cast("double")
-    mean = array_sum(c) / n
-    var = F.aggregate(c, F.lit(0.0), lambda acc, x: acc + (x - mean) * (x - mean)) / n
-    sd = F.sqrt(var)
-    return F.when(c.isNull(), F.lit(None)).when(
-        F.size(c) == 0, c).otherwise(
-        F.transform(c, lambda x: F.when(sd > 0, (x - mean) / sd).otherwise(F.lit(0.0))))
+    stats = F.aggregate(c, F.struct(F.lit(0.0).alias("s"), F.lit(0.0).alias("q")),
+                        lambda acc, x: F.struct((acc["s"] + x).alias("s"),
+                                                (acc["q"] + x * x).alias("q")))
+    tmp = df.withColumn("_zs", stats).withColumn("_zm", F.col("_zs.s") / n)
+    # Two-pass variance for accuracy: sum of squared deviations from the mean.
+    tmp = tmp.withColumn("_zv", F.aggregate(c, F.lit(0.0), lambda acc, x: acc + (x - F.col("_zm")) * (x - F.col("_zm"))) / n)
+    tmp = tmp.withColumn("_zsd", F.sqrt("_zv"))
+    z = F.when(c.isNull(), F.lit(None)).when(F.size(c) == 0, c).otherwise(
+        F.transform(c, lambda x: F.when(F.col("_zsd") > 0, (x - F.col("_zm")) / F.col("_zsd"))
+                    .otherwise(F.lit(0.0))))
+    return tmp.withColumn(out, z).drop("_zs", "_zm", "_zv", "_zsd")
 
 
 def one_hot_share(labels: Column, classes: list[int]) -> Column:

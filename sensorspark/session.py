@@ -72,8 +72,16 @@ def output_root(spark: SparkSession) -> str:
     return root
 
 
-def job_path(spark: SparkSession, *parts: str) -> str:
-    """A path below :func:`output_root` for one job's table."""
+def job_path(spark: SparkSession, *parts: str, source: str | None = None) -> str:
+    """A path below :func:`output_root` for one job's table.
+
+    ``source`` (the input folder) adds a short digest of it, so runs over
+    different inputs keep separate tables.
+    """
+    if source is not None:
+        import hashlib
+
+        parts = (*parts, "src-" + hashlib.sha1(source.encode()).hexdigest()[:10])
     return "/".join([output_root(spark).rstrip("/"), *parts])
 
 
