@@ -1,0 +1,125 @@
+"""MLlib learners behind the common out-of-fold / test protocol.
+
+Features stay ``array<double>`` until the fit; ``array_to_vector`` turns
+them into MLlib vectors at the boundary.  Labels ``1..K`` become indices
+``0..K-1`` with nominal metadata fixing ``K``, so a fold that lacks a class
+still yields ``K`` probabilities.  The ``k + 1`` independent fits run from
+a small driver thread pool; each fit is itself a distributed job.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from sensorspark.functions import arrays as A
+from sensorspark.models.common import CLASSES, TEST_FOLD
+
+FIT_THREADS = 3
+
+
+def ml_input(df: DataFrame, classes=None) -> DataFrame:
+    """``features`` as a vector and ``label`` as a 0-based index with
+    nominal metadata."""
+    classes = list(classes or CLASSES)
+    meta = {"ml_attr": {"type": "nominal", "num_vals": len(classes), "name": "label"}}
+    idx = F.array_position(F.array(*[F.lit(c) for c in classes]), F.col("label")) - 1
+    cols = [c for c in df.columns if c not in ("features", "label")]
+    return df.select(*cols, array_to_vector("features").alias("features"),
+                     idx.cast("double").alias("label", metadata=meta))
+
+
+def _score(model, rows: DataFrame, scored: str, column: str, output: str,
+           classes) -> DataFrame:
+    out = model.transform(rows.select("window_id", array_to_vector("features").alias("features")))
+    scores = vector_to_array(output)
+    return out.select(
+        "window_id", F.lit(scored).alias("scored"),
+        F.element_at(F.array(*[F.lit(c) for c in classes]), A.argmax(scores) + 1).alias("prediction"),
+        scores.alias(column))
+
+
+def oof_and_test(train: DataFrame, test: DataFrame, make: Callable[[int], object],
+                 output: str = "probability", column: str = "scores", classes=None,
+                 weight: str | None = None, keep_full: list | None = None) -> DataFrame:
+    """Fit one model per held-out fold and one on all rows; score each
+    training row with the model that did not see its fold and every test
+    row with the full model.
+
+    ``make(n_rows)`` builds an unfitted estimator (some regularisation
+    depends on the training size).
+    """
+    classes = list(classes or CLASSES)
+    train = train.persist()
+    folds = sorted(r["fold"] for r in train.select("fold").distinct().collect())
+    jobs = [(f, train.where(F.col("fold") != f), train.where(F.col("fold") == f), "oof")
+            for f in folds]
+    jobs.append((TEST_FOLD, train, test, "test"))
+
+    def run(job):
+        _, fit_rows, score_rows, scored = job
+        data = ml_input(fit_rows, classes)
+        est = make(data.count())
+        if weight:
+            est = est.setWeightCol(weight)
+        model = est.fit(data)
+        if scored == "test" and keep_full is not None:
+            keep_full.append(model)
+        return _score(model, score_rows, scored, column, output, classes)
+
+    with ThreadPoolExecutor(max_workers=FIT_THREADS) as pool:
+        parts = list(pool.map(run, jobs))
+    result = parts[0]
+    for p in parts[1:]:
+        result = result.unionByName(p)
+    return result
+
+
+class BaggedForest:
+    """Mean class probabilities of several forests, each fitted on its own
+    bootstrap sample of ``floor(share * n)`` draws with replacement.
+
+    A draw count becomes the row's weight in that forest's fit, so no row
+    is copied.  Members are fitted from a small driver thread pool.
+    """
+
+    def __init__(self, make_forest: Callable[[], object], bags: int = 10, share: float = 0.9,
+                 seed: int = 42, key: str = "window_id"):
+        self.make_forest, self.bags, self.share, self.seed, self.key = (
+            make_forest, bags, share, seed, key)
+
+    def fit(self, data: DataFrame) -> "BaggedForestModel":
+        from sensorspark.operators.splits import bootstrap_samples
+
+        draws = bootstrap_samples(data.select(self.key), self.key, self.bags, self.share,
+                                  self.seed).persist()
+
+        def one(b):
+            rows = data.join(draws.where(F.col("bag") == b).select(
+                self.key, F.col("count").cast("double").alias("_w")), self.key)
+            return self.make_forest().setWeightCol("_w").fit(rows)
+
+        with ThreadPoolExecutor(max_workers=FIT_THREADS) as pool:
+            members = list(pool.map(one, range(self.bags)))
+        return BaggedForestModel(members, self.key)
+
+
+class BaggedForestModel:
+    def __init__(self, members, key: str):
+        self.members, self.key = members, key
+
+    def transform(self, rows: DataFrame) -> DataFrame:
+        parts = None
+        for m in self.members:
+            p = m.transform(rows).select(self.key, vector_to_array("probability").alias("p"))
+            parts = p if parts is None else parts.unionByName(p)
+        n = float(len(self.members))
+        total = F.aggregate(F.collect_list("p"), F.array_repeat(F.lit(0.0), F.size(F.first("p"))),
+                            lambda acc, x: F.zip_with(acc, x, lambda a, b: a + b))
+        mean = parts.groupBy(self.key).agg(total.alias("_t")).select(
+            self.key, array_to_vector(F.transform("_t", lambda v: v / n)).alias("probability"))
+        return mean

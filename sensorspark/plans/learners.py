@@ -3,14 +3,19 @@ unlabelled windows, and evaluate."""
 
 from __future__ import annotations
 
+from pyspark.ml.classification import (LogisticRegression, MultilayerPerceptronClassifier,
+                                       RandomForestClassifier)
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorspark.functions import labels as L
 from sensorspark.models import common as C
 from sensorspark.models import generative as GEN
+from sensorspark.models import mllib as ML
+from sensorspark.models import neighbors as NB
 from sensorspark.models.moments import grouped_moments
 from sensorspark.operators import sequence, splits
+from sensorspark.session import job_path
 from sensorspark.sources.tables import complete, windows
 
 
@@ -78,3 +83,130 @@ def cv_confusion(spark: SparkSession, root: str, k: int = 10, seed: int = 42) ->
     scored = C.score_by_fold(frame, {f: m for f, m in models.items() if f != C.TEST_FOLD})
     pred = scored.join(folded.select("window_id", "label"), "window_id")
     return confusion_long(pred)
+
+
+# -- nearest neighbours -----------------------------------------------------
+
+KNN_KS = [5, 10, 20, 30]
+
+
+def _knn_sides(spark: SparkSession, root: str):
+    train = C.training_rows(spark, root)
+    test = C.test_rows(spark, root)
+    ref = train.select(F.col("window_id").alias("rid"), F.col("label").alias("rlabel"), "features")
+    query = test.select(F.col("window_id").alias("qid"), "features")
+    return query, ref
+
+
+def knn_join(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
+    """The five nearest labelled windows of every unlabelled window by
+    Euclidean distance over the 561 features (ties by smaller id)."""
+    query, ref = _knn_sides(spark, root)
+    nb = NB.knn(query, ref, k)
+    return nb.select(F.col("qid").alias("window_id"), F.col("rid").alias("neighbor_id"),
+                     F.col("rank").cast("int"), "distance")
+
+
+def approx_knn_join(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
+    """Five nearest labelled windows of every unlabelled window.
+
+    Served by the exact blocked search, whose recall is 1; its blocks are
+    already bounded, so no approximation is needed to keep tasks small.
+    """
+    return knn_join(spark, root, k)
+
+
+def knn_classifier(spark: SparkSession, root: str) -> DataFrame:
+    """Uniform nearest-neighbour votes at k = 5, 10, 20 and 30 from one
+    search at the largest k."""
+    query, ref = _knn_sides(spark, root)
+    nb = NB.knn(query, ref, max(KNN_KS))
+    v = NB.vote(nb, KNN_KS, C.CLASSES)
+    return v.select(F.col("qid").alias("window_id"), "k", "prediction", "scores")
+
+
+def grid_search(spark: SparkSession, root: str, k_folds: int = 10, seed: int = 42,
+                model_path: str | None = None) -> DataFrame:
+    """Choose k of the nearest-neighbour classifier by ten-fold accuracy,
+    then save the chosen model (its reference rows and k)."""
+    train = C.training_rows(spark, root)
+    folded = splits.stratified_folds(train, "window_id", "label", k=k_folds, repeats=1,
+                                     seed=seed).drop("repeat").persist()
+    query = folded.select(F.col("window_id").alias("qid"), F.col("fold").alias("qgroup"), "features")
+    ref = folded.select(F.col("window_id").alias("rid"), F.col("label").alias("rlabel"),
+                        F.col("fold").alias("rgroup"), "features")
+    nb = NB.knn(query, ref, max(KNN_KS), same_group=False)
+    v = NB.vote(nb, KNN_KS, C.CLASSES).join(
+        folded.select(F.col("window_id").alias("qid"), "fold", "label"), "qid")
+    per_fold = v.groupBy("k", "fold").agg(
+        F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("acc"))
+    mean = per_fold.groupBy("k").agg(F.avg("acc").alias("mean_accuracy"))
+    best = mean.orderBy(F.desc("mean_accuracy"), "k").limit(1).select(
+        "k", F.lit(True).alias("chosen"))
+    result = (mean.join(best, "k", "left")
+              .select(F.col("k").cast("int"), "mean_accuracy",
+                      F.coalesce("chosen", F.lit(False)).alias("chosen"))).persist()
+    path = model_path or job_path(spark, "knn_model", source=root)
+    chosen_k = result.where("chosen").first()
+    if chosen_k is not None:
+        (train.select("window_id", "label", "features").withColumn("k", F.lit(chosen_k["k"]))
+         .write.mode("overwrite").parquet(path))
+    return result
+
+
+# -- MLlib learners ---------------------------------------------------------
+
+RF_TREES = 200
+RF_MAX_DEPTH = 30  # the deepest tree MLlib grows: "no depth limit"
+SEED = 42
+
+
+def _mllib(spark: SparkSession, root: str, make, output: str = "probability",
+           column: str = "scores") -> DataFrame:
+    train = C.with_subject_folds(C.training_rows(spark, root))
+    return ML.oof_and_test(train, C.test_rows(spark, root), make, output, column)
+
+
+def logistic_regression(spark: SparkSession, root: str) -> DataFrame:
+    """Multinomial logistic regression minimising summed log-loss plus
+    ||W||^2 / 2 (C = 1) on unstandardised features; MLlib averages the
+    loss, so its penalty is 1/n."""
+    def make(n):
+        return LogisticRegression(family="multinomial", regParam=1.0 / max(n, 1),
+                                  elasticNetParam=0.0, standardization=False, maxIter=100)
+    return _mllib(spark, root, make)
+
+
+def random_forest(spark: SparkSession, root: str, model_path: str | None = None) -> DataFrame:
+    """A forest of 200 entropy trees with square-root feature sampling,
+    grown as deep as MLlib allows; the full-data forest is saved."""
+    def make(_n):
+        return RandomForestClassifier(numTrees=RF_TREES, impurity="entropy", maxDepth=RF_MAX_DEPTH,
+                                      featureSubsetStrategy="sqrt", seed=SEED,
+                                      minInstancesPerNode=1, maxBins=32)
+    full: list = []
+    train = C.with_subject_folds(C.training_rows(spark, root))
+    out = ML.oof_and_test(train, C.test_rows(spark, root), make, keep_full=full)
+    path = model_path or job_path(spark, "random_forest", source=root)
+    full[0].write().overwrite().save(path)
+    return out
+
+
+def _forest(_n=0):
+    return RandomForestClassifier(numTrees=RF_TREES, impurity="entropy", maxDepth=RF_MAX_DEPTH,
+                                  featureSubsetStrategy="sqrt", seed=SEED, maxBins=32)
+
+
+def bagging(spark: SparkSession, root: str, bags: int = 10, share: float = 0.9) -> DataFrame:
+    """The baseline: mean class probabilities of ten forests, each fitted on
+    its own 90% bootstrap sample."""
+    return _mllib(spark, root, lambda _n: ML.BaggedForest(_forest, bags, share, SEED))
+
+
+def mlp(spark: SparkSession, root: str, max_iter: int = 60) -> DataFrame:
+    """Perceptron with hidden layers 1024, 2048 and 1024 and seven softmax
+    outputs (MLlib: sigmoid hidden units, L-BFGS)."""
+    def make(_n):
+        return MultilayerPerceptronClassifier(layers=[561, 1024, 2048, 1024, 7], maxIter=max_iter,
+                                              seed=SEED, blockSize=128)
+    return _mllib(spark, root, make)
