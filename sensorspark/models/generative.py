@@ -57,7 +57,7 @@ def nb_proba(params: dict) -> Proba:
     def proba(x: np.ndarray) -> np.ndarray:
         ll = (lp + norm)[None, :] - 0.5 * (
             (x ** 2) @ (1 / var).T - 2 * x @ (mean / var).T + np.sum(mean ** 2 / var, axis=1)[None, :])
-        return expand_classes(softmax_rows(ll), classes)
+        return expand_classes(softmax_rows(ll), classes, params.get("all"))
     return proba
 
 
@@ -78,7 +78,8 @@ def lda_fit(stats: dict) -> dict:
 
 def lda_proba(params: dict) -> Proba:
     def proba(x: np.ndarray) -> np.ndarray:
-        return expand_classes(softmax_rows(x @ params["w"].T + params["b"]), params["classes"])
+        return expand_classes(softmax_rows(x @ params["w"].T + params["b"]), params["classes"],
+                              params.get("all"))
     return proba
 
 
@@ -106,7 +107,8 @@ def qda_proba(params: dict) -> Proba:
         for mu, inv, logdet, lp in params["parts"]:
             diff = x - mu
             cols.append(lp - 0.5 * logdet - 0.5 * np.sum((diff @ inv) * diff, axis=1))
-        return expand_classes(softmax_rows(np.stack(cols, axis=1)), params["classes"])
+        return expand_classes(softmax_rows(np.stack(cols, axis=1)), params["classes"],
+                              params.get("all"))
     return proba
 
 
@@ -117,10 +119,18 @@ FAMILIES = {
 }
 
 
-def fold_models(mom: pd.DataFrame, family: str) -> dict[int, Proba]:
-    """One model per held-out fold plus the full model (key -1)."""
-    full, fit, make = FAMILIES[family]
+def fold_params(mom: pd.DataFrame, family: str, classes=None) -> dict[int, dict]:
+    """Fitted parameters per held-out fold plus the full model (key -1)."""
+    full, fit, _ = FAMILIES[family]
     folds = sorted(int(f) for f in mom["fold"].unique())
-    models = {f: make(fit(_class_stats(mom, f, full))) for f in folds}
-    models[TEST_FOLD] = make(fit(_class_stats(mom, None, full)))
-    return models
+    params = {f: fit(_class_stats(mom, f, full)) for f in folds}
+    params[TEST_FOLD] = fit(_class_stats(mom, None, full))
+    for p in params.values():
+        p["all"] = classes
+    return params
+
+
+def fold_models(mom: pd.DataFrame, family: str, classes=None) -> dict[int, Proba]:
+    """One scoring function per held-out fold plus the full model (key -1)."""
+    make = FAMILIES[family][2]
+    return {f: make(p) for f, p in fold_params(mom, family, classes).items()}
