@@ -151,3 +151,52 @@ def bootstrap_samples(spark: SparkSession, root: str, bags: int = 10, share: flo
     """Ten bootstrap samples of 90% size drawn with replacement."""
     df = _valid_windows(spark, root).select("window_id")
     return splits.bootstrap_samples(df, "window_id", bags=bags, share=share, seed=seed)
+
+
+# -- reference SQL (DuckDB, tables as views) for the exact queries above ----
+
+DISTINCT_WINDOWS = "(SELECT DISTINCT ON (window_id) * FROM activity_windows)"
+
+BINARIZE_LABEL_SQL = f"""
+SELECT window_id, activity,
+       CASE WHEN activity BETWEEN 1 AND 3 THEN 1 WHEN activity BETWEEN 4 AND 12 THEN 0 END AS dynamic
+FROM {DISTINCT_WINDOWS}
+"""
+
+CAP_LABEL_SQL = f"""
+SELECT window_id, activity,
+       CASE WHEN activity BETWEEN 1 AND 6 THEN activity WHEN activity BETWEEN 7 AND 12 THEN 7 END AS capped
+FROM {DISTINCT_WINDOWS}
+"""
+
+FOCUS_LABELS_SQL = f"""
+SELECT window_id, activity,
+       CASE WHEN activity = 4 THEN 1 WHEN activity = 5 THEN 2
+            WHEN activity BETWEEN 1 AND 12 THEN 0 END AS focus
+FROM {DISTINCT_WINDOWS}
+"""
+
+CLASS_COUNTS_SQL = f"""
+WITH w AS {DISTINCT_WINDOWS}
+SELECT 'class' AS level, activity, count(*) AS n_windows, count(DISTINCT subject_id) AS n_subjects
+FROM w GROUP BY activity
+UNION ALL
+SELECT 'total', CAST(NULL AS INTEGER), count(*), count(DISTINCT subject_id) FROM w
+"""
+
+LABEL_RUNS_SQL = f"""
+WITH w AS (SELECT subject_id, window_id, activity FROM {DISTINCT_WINDOWS}
+           WHERE activity BETWEEN 1 AND 12),
+f AS (SELECT *, CASE WHEN lag(activity) OVER (PARTITION BY subject_id ORDER BY window_id)
+                          IS NOT DISTINCT FROM activity THEN 0 ELSE 1 END AS start FROM w),
+g AS (SELECT *, sum(start) OVER (PARTITION BY subject_id ORDER BY window_id
+                                 ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS run_no FROM f),
+r AS (SELECT subject_id, CAST(run_no AS INTEGER) AS run_no, min(activity) AS activity,
+             min(window_id) AS first_window_id, max(window_id) AS last_window_id,
+             CAST(count(*) AS INTEGER) AS length
+      FROM g GROUP BY subject_id, run_no)
+SELECT subject_id, run_no, activity, first_window_id, last_window_id, length,
+       lag(activity) OVER (PARTITION BY subject_id ORDER BY run_no) AS prev_activity,
+       lead(activity) OVER (PARTITION BY subject_id ORDER BY run_no) AS next_activity
+FROM r
+"""

@@ -199,3 +199,22 @@ def sharded_signal_dataset(spark: SparkSession, root: str, out_dir: str | None =
 
 def current_rhythm_codes(spark: SparkSession, root: str) -> DataFrame:
     return R.current_labels(spark, root).select("record_id", L.rhythm_code("label").alias("code"))
+
+
+# -- reference SQL (DuckDB, tables as views) --------------------------------
+
+CURRENT_LABELS = """
+cl AS (SELECT DISTINCT trim(record_id) AS record_id, upper(trim(label)) AS label, version
+       FROM record_labels WHERE upper(trim(label)) IN ('N', 'A', 'O', '~')),
+topv AS (SELECT record_id, max(version) AS version FROM cl GROUP BY record_id),
+cur AS (SELECT record_id, min(label) AS label FROM cl JOIN topv USING (record_id, version)
+        GROUP BY record_id HAVING count(DISTINCT label) = 1)
+"""
+
+ENCODE_LABELS_SQL = f"""
+WITH {CURRENT_LABELS}
+SELECT record_id, label,
+       CASE label WHEN 'N' THEN 0 WHEN 'A' THEN 1 WHEN 'O' THEN 2 WHEN '~' THEN 3 END AS code,
+       CASE WHEN label = 'A' THEN 1 ELSE 0 END AS is_af
+FROM cur
+"""

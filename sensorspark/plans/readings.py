@@ -161,3 +161,53 @@ def approx_magnitude_quantiles(spark: SparkSession, root: str, accuracy: int = 1
     return g.select("subject_id", "n", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"),
                     F.col("_q")[2].alias("p99"))
 
+
+
+# -- reference SQL (DuckDB, tables as views) --------------------------------
+
+FIRST_COPIES = """
+s AS (SELECT DISTINCT ON (session_id, seq) * FROM readings
+      ORDER BY session_id, seq, received_at, subject_id, ts, acc_x, acc_y, acc_z,
+               gyro_x, gyro_y, gyro_z)
+"""
+
+READING_QUALITY_REPORT_SQL = f"""
+WITH {FIRST_COPIES},
+n AS (SELECT session_id, count(*) AS n_rows FROM readings GROUP BY session_id)
+SELECT session_id, min(subject_id) AS subject_id, min(n.n_rows) AS n_rows, count(*) AS n_samples,
+       min(n.n_rows) - count(*) AS n_repeats, min(seq) AS first_seq, max(seq) AS last_seq,
+       max(seq) - min(seq) + 1 - count(*) AS n_missing,
+       count(*) FILTER (WHERE gyro_x IS NULL OR gyro_y IS NULL OR gyro_z IS NULL) AS gyro_nulls,
+       count(*) FILTER (WHERE acc_x IS NULL OR acc_y IS NULL OR acc_z IS NULL) AS acc_nulls,
+       count(*) FILTER (WHERE abs(acc_x) >= 16 OR abs(acc_y) >= 16 OR abs(acc_z) >= 16) AS saturated,
+       count(*) FILTER (WHERE received_at > ts + INTERVAL 1 HOUR) AS late,
+       min(ts) AS start_ts, max(ts) AS end_ts
+FROM s JOIN n USING (session_id) GROUP BY session_id
+"""
+
+LABEL_READINGS_SQL = f"""
+WITH {FIRST_COPIES},
+seg AS (SELECT DISTINCT ON (segment_id) * FROM activity_segments),
+m AS (SELECT s.session_id, s.seq, s.subject_id, s.ts, g.activity, g.segment_id,
+             row_number() OVER (PARTITION BY s.session_id, s.seq
+                                ORDER BY g.start_seq DESC NULLS LAST, g.segment_id) AS rk
+      FROM s LEFT JOIN seg g ON g.session_id = s.session_id
+                            AND s.seq BETWEEN g.start_seq AND g.end_seq)
+SELECT session_id, seq, subject_id, ts, activity, segment_id FROM m WHERE rk = 1
+"""
+
+SUBJECT_ACTIVITY_TIME_SQL = f"""
+WITH lab AS ({LABEL_READINGS_SQL})
+SELECT subject_id, CAST(ts AS DATE) AS day, activity, count(*) AS samples, count(*) / 50.0 AS seconds
+FROM lab GROUP BY ALL
+"""
+
+JERK_AND_MAGNITUDE_SQL = f"""
+WITH {FIRST_COPIES}
+SELECT a.session_id, a.seq,
+       sqrt(a.acc_x * a.acc_x + a.acc_y * a.acc_y + a.acc_z * a.acc_z) AS acc_mag,
+       sqrt(a.gyro_x * a.gyro_x + a.gyro_y * a.gyro_y + a.gyro_z * a.gyro_z) AS gyro_mag,
+       (a.acc_x - p.acc_x) * 50.0 AS jerk_x, (a.acc_y - p.acc_y) * 50.0 AS jerk_y,
+       (a.acc_z - p.acc_z) * 50.0 AS jerk_z
+FROM s a LEFT JOIN s p ON p.session_id = a.session_id AND p.seq = a.seq - 1
+"""

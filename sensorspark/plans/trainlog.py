@@ -133,3 +133,59 @@ def append_run_metrics(spark: SparkSession, root: str, path: str | None = None)
     runs = log.select("run_id").distinct()
     return (stored.join(runs, "run_id", "left_semi")
             .select("run_id", "epoch", "split", "metric", "value", "n_rows"))
+
+
+# -- reference SQL (DuckDB, tables as views) --------------------------------
+
+LATEST_LOG = """
+log AS (SELECT DISTINCT ON (run_id, attempt, epoch, batch, split) * FROM train_log),
+top AS (SELECT run_id, epoch, max(attempt) AS attempt FROM log GROUP BY run_id, epoch),
+l AS (SELECT log.* FROM log JOIN top USING (run_id, epoch, attempt))
+"""
+
+EPOCH_METRICS_SQL = f"""
+WITH {LATEST_LOG}
+SELECT run_id, epoch, split, attempt, count(*) AS n_batches,
+       CAST(sum(n_rows) AS BIGINT) AS n_rows, CAST(sum(n_correct) AS BIGINT) AS n_correct,
+       sum(n_correct) / sum(n_rows) AS accuracy,
+       sum(loss_sum) / sum(CASE WHEN loss_sum IS NOT NULL THEN n_rows END) AS mean_loss,
+       count(*) FILTER (WHERE loss_sum IS NULL) AS null_losses
+FROM l GROUP BY run_id, epoch, split, attempt
+"""
+
+ACCURACY_SQL = f"""
+WITH e AS ({EPOCH_METRICS_SQL})
+SELECT run_id, split, epoch, n_rows, n_correct, accuracy FROM e
+WHERE epoch = (SELECT max(epoch) FROM e AS e2 WHERE e2.run_id = e.run_id)
+"""
+
+RUNNING_ACCURACY_SQL = f"""
+WITH {LATEST_LOG},
+c AS (SELECT run_id, epoch, split, batch,
+             CAST(sum(n_rows) OVER w AS BIGINT) AS cum_rows,
+             CAST(sum(n_correct) OVER w AS BIGINT) AS cum_correct
+      FROM l WINDOW w AS (PARTITION BY run_id, epoch, split ORDER BY batch
+                          ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))
+SELECT *, cum_correct / cum_rows AS running_accuracy FROM c
+"""
+
+BEST_SO_FAR_SQL = f"""
+WITH e AS ({EPOCH_METRICS_SQL}),
+v AS (SELECT run_id, epoch, accuracy AS val_accuracy, mean_loss AS val_loss,
+             max(accuracy) OVER w AS best_accuracy, min(mean_loss) OVER w AS best_loss
+      FROM e WHERE split = 'val'
+      WINDOW w AS (PARTITION BY run_id ORDER BY epoch
+                   ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))
+SELECT *, (SELECT min(v2.epoch) FROM v AS v2 WHERE v2.run_id = v.run_id AND v2.epoch <= v.epoch
+           AND v2.val_accuracy = v.best_accuracy) AS best_epoch
+FROM v
+"""
+
+SCORE_SUMMARY_SQL = f"""
+WITH e AS ({EPOCH_METRICS_SQL})
+SELECT run_id, CAST(count(accuracy) AS INTEGER) AS n_epochs, avg(accuracy) AS mean,
+       min(accuracy) AS min, quantile_cont(accuracy, 0.25) AS q1,
+       quantile_cont(accuracy, 0.5) AS median, quantile_cont(accuracy, 0.75) AS q3,
+       max(accuracy) AS max
+FROM e WHERE split = 'val' GROUP BY run_id
+"""

@@ -21,7 +21,7 @@ from sensorspark.sources.tables import ACC, GYRO, SCHEMAS, SENSOR_CHANNELS
 
 BUCKETS = 64
 SAMPLE_COLS = ["subject_id", "session_id", "seq", "ts", "received_at", *SENSOR_CHANNELS]
-ON_TIME = F.expr("INTERVAL 61 MINUTES")
+ON_TIME_MINUTES = 61
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -97,7 +97,7 @@ def stream_readings_dedupe(spark: SparkSession, root: str, out_dir: str | None =
 
 def _minute_stats(samples: DataFrame) -> DataFrame:
     minute = F.date_trunc("minute", "ts").cast("timestamp_ntz")
-    on_time = F.col("received_at") <= minute + ON_TIME
+    on_time = F.col("received_at") <= minute + F.make_dt_interval(mins=F.lit(ON_TIME_MINUTES))
     acc = S.magnitude(ACC)
     gyro = S.magnitude(GYRO)
     return samples.groupBy("subject_id", minute.alias("minute")).agg(
