@@ -67,9 +67,10 @@ def with_zscore(df, col: str, out: str | None = None):
     stats = F.aggregate(c, F.struct(F.lit(0.0).alias("s"), F.lit(0.0).alias("q")),
                         lambda acc, x: F.struct((acc["s"] + x).alias("s"),
                                                 (acc["q"] + x * x).alias("q")))
-    tmp = df.withColumn("_zs", stats).withColumn("_zm", F.col("_zs.s") / n)
+    tmp = df.withColumn("_zs", stats).withColumn("_zm", F.try_divide(F.col("_zs.s"), n))
     # Two-pass variance for accuracy: sum of squared deviations from the mean.
-    tmp = tmp.withColumn("_zv", F.aggregate(c, F.lit(0.0), lambda acc, x: acc + (x - F.col("_zm")) * (x - F.col("_zm"))) / n)
+    squares = F.aggregate(c, F.lit(0.0), lambda acc, x: acc + (x - F.col("_zm")) * (x - F.col("_zm")))
+    tmp = tmp.withColumn("_zv", F.try_divide(squares, n))
     tmp = tmp.withColumn("_zsd", F.sqrt("_zv"))
     z = F.when(c.isNull(), F.lit(None)).when(F.size(c) == 0, c).otherwise(
         F.transform(c, lambda x: F.when(F.col("_zsd") > 0, (x - F.col("_zm")) / F.col("_zsd"))
