@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from sensorspark.functions import labels as L
 from sensorspark.models import common as C
 from sensorspark.models import generative as GEN
+from sensorspark.models import linear as LIN
 from sensorspark.models import mllib as ML
 from sensorspark.models import neighbors as NB
 from sensorspark.models.moments import grouped_moments
@@ -210,3 +211,38 @@ def mlp(spark: SparkSession, root: str, max_iter: int = 60) -> DataFrame:
         return MultilayerPerceptronClassifier(layers=[561, 1024, 2048, 1024, 7], maxIter=max_iter,
                                               seed=SEED, blockSize=128)
     return _mllib(spark, root, make)
+
+
+# -- support vector machines ------------------------------------------------
+
+SVM_STEPS = 300
+N_LANDMARKS = 256
+
+
+def _svm(train: DataFrame, test: DataFrame, featurize=None) -> DataFrame:
+    folds = sorted(r["fold"] for r in train.select("fold").distinct().collect())
+    models = LIN.train_folds(train, folds, C.CLASSES, featurize=featurize, steps=SVM_STEPS)
+    frame = C.scoring_frame(train, test)
+    return C.score_by_fold(frame, LIN.margins(models, featurize), column="margins")
+
+
+def linear_svm(spark: SparkSession, root: str) -> DataFrame:
+    """One-against-rest linear SVM, hinge loss, C = 1, unstandardised
+    features; margins in code order."""
+    train = C.with_subject_folds(C.training_rows(spark, root))
+    return _svm(train, C.test_rows(spark, root))
+
+
+def kernel_svm(spark: SparkSession, root: str, n_landmarks: int = N_LANDMARKS) -> DataFrame:
+    """RBF and cubic-polynomial SVMs (gamma 1/561) through a Nystroem map
+    from a bounded seeded set of landmark windows."""
+    train = C.with_subject_folds(C.training_rows(spark, root)).persist()
+    test = C.test_rows(spark, root)
+    marks = LIN.landmarks(train, n_landmarks)
+    gamma = 1.0 / marks.shape[1]
+    parts = []
+    for name, kern in [("rbf", LIN.rbf_kernel(gamma)), ("poly", LIN.poly_kernel(gamma, 3))]:
+        scored = _svm(train, test, LIN.nystroem(kern, marks))
+        parts.append(scored.select(F.lit(name).alias("kernel"), "window_id", "scored",
+                                   "prediction", "margins"))
+    return parts[0].unionByName(parts[1])

@@ -92,3 +92,36 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     if root.startswith("file:"):
         root = root[len("file:"):]
     return os.path.join(root, f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+_SHIPPED: set[int] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ``sensorspark`` importable by Python workers.
+
+    Arrow-batched tasks unpickle functions defined in this package, so the
+    workers must be able to import it.  When it is not installed on the
+    executors, a zip of the package is added to the session once.
+    """
+    key = id(spark.sparkContext)
+    if key in _SHIPPED:
+        return
+    _SHIPPED.add(key)
+    import importlib.util
+    import tempfile
+    import zipfile
+
+    spec = importlib.util.find_spec("sensorspark")
+    if spec is None or not spec.submodule_search_locations:
+        return
+    pkg_dir = list(spec.submodule_search_locations)[0]
+    parent = os.path.dirname(pkg_dir)
+    target = os.path.join(tempfile.mkdtemp(prefix="sensorspark-pkg-"), "sensorspark.zip")
+    with zipfile.ZipFile(target, "w") as zf:
+        for base, _dirs, files in os.walk(pkg_dir):
+            for name in files:
+                if name.endswith(".py") or name.endswith(".sql"):
+                    full = os.path.join(base, name)
+                    zf.write(full, os.path.relpath(full, parent))
+    spark.sparkContext.addPyFile(target)

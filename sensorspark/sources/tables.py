@@ -76,6 +76,9 @@ def table_path(root: str, name: str) -> str:
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one table under ``root`` with its fixed schema."""
+    from sensorspark.session import ship_package
+
+    ship_package(spark)
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
 
 

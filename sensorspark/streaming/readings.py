@@ -68,6 +68,9 @@ def _sample_bucket():
 
 
 def reading_stream(spark: SparkSession, root: str, files_per_trigger: int | None = None) -> DataFrame:
+    from sensorspark.session import ship_package
+
+    ship_package(spark)
     reader = spark.readStream.schema(SCHEMAS["readings"])
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
