@@ -31,6 +31,15 @@ def test_softmax_is_safe_for_huge_logits(spark):
     assert sum(r.p) == pytest.approx(1.0)
 
 
+@pytest.fixture(params=["window", "positions"], autouse=True)
+def sequence_path(request, monkeypatch):
+    """Run the sequence tests on both plans: per-entity windows and the
+    skew-safe positions path."""
+    if request.param == "positions":
+        monkeypatch.setattr(sequence, "MAX_WINDOW_ROWS", 0)
+    return request.param
+
+
 def _context(spark, values):
     rows = [(1, i, [v]) for i, v in enumerate(values)]
     df = spark.createDataFrame(rows, "subject_id long, window_id long, features array<double>")
@@ -210,3 +219,11 @@ def test_focal_gradient_matches_finite_differences():
         w2[1, 2] += eps
         num = (loss_and_grad(x, y, w2, b, loss)[0] - loss_and_grad(x, y, w, b, loss)[0]) / eps
         assert num == pytest.approx(gw[1, 2], rel=1e-4, abs=1e-6)
+
+
+def test_frames_hold_ten_consecutive_rows(spark):
+    rows = [(1, i, [float(i)]) for i in range(14)] + [(2, 100, [1.0])]
+    df = spark.createDataFrame(rows, "subject_id long, window_id long, features array<double>")
+    out = sequence.frames(df, "subject_id", "window_id", length=10).orderBy("window_id").collect()
+    assert [r.window_id for r in out] == [9, 10, 11, 12, 13]
+    assert out[0].frames == [[float(i)] for i in range(10)]
