@@ -64,7 +64,8 @@ def grouped_moments(df: DataFrame, keys: list[str], features: str = "features",
         # A full partial is d*d per group and task.  When the rows are
         # fewer than (tasks x d) they are cheaper to move than the
         # partials, so the rows of a group are first brought together.
-        d = len(src.select(features).first()[features]) if src.take(1) else 0
+        first = src.select(features).first()
+        d = len(first[features]) if first is not None else 0
         if d and src.count() < src.rdd.getNumPartitions() * d:
             src = src.repartition(*keys)
     partials = src.mapInPandas(partial, schema)

@@ -41,18 +41,31 @@ def knn(query: DataFrame, ref: DataFrame, k: int, block_rows: int = BLOCK_ROWS,
     same group (e.g. the same class).  ``exclude_self`` drops ``rid == qid``.
     Returns ``qid, rid, rank (1-based), distance, rlabel``.
     """
+    # Both sides are read twice (sizes, then the search), so keep them.
+    query, ref = query.persist(), ref.persist()
     nq, nr = query.count(), ref.count()
     bq, br = _blocks(nq, block_rows), _blocks(nr, block_rows)
     qg = F.col("qgroup") if "qgroup" in query.columns else F.lit(0)
     rg = F.col("rgroup") if "rgroup" in ref.columns else F.lit(0)
     rl = F.col("rlabel") if "rlabel" in ref.columns else F.lit(None).cast("int")
-    q = query.select("qid", qg.cast("long").alias("qgroup"), F.col("features").alias("qfeat"),
+    # Both sides travel in one frame keyed by block pair; each group holds
+    # one query block and one reference block.
+    q = query.select(F.lit(True).alias("is_q"), F.col("qid").alias("id"),
+                     qg.cast("long").alias("grp"), F.lit(None).cast("int").alias("rlabel"),
+                     F.col("features").alias("feat"),
                      F.pmod(hash64(11, "qid"), F.lit(bq)).alias("qb"),
                      F.explode(F.sequence(F.lit(0), F.lit(br - 1))).alias("rb"))
-    r = ref.select("rid", rg.cast("long").alias("rgroup"), rl.alias("rlabel"),
-                   F.col("features").alias("rfeat"),
-                   F.pmod(hash64(13, "rid"), F.lit(br)).alias("rb"),
-                   F.explode(F.sequence(F.lit(0), F.lit(bq - 1))).alias("qb"))
+    r = ref.select(F.lit(False).alias("is_q"), F.col("rid").alias("id"),
+                   rg.cast("long").alias("grp"), rl.alias("rlabel"),
+                   F.col("features").alias("feat"),
+                   F.explode(F.sequence(F.lit(0), F.lit(bq - 1))).alias("qb"),
+                   F.pmod(hash64(13, "rid"), F.lit(br)).alias("rb"))
+    both = q.unionByName(r)
+
+    def block_group(pdf: pd.DataFrame) -> pd.DataFrame:
+        qpdf = pdf[pdf["is_q"]].rename(columns={"id": "qid", "grp": "qgroup", "feat": "qfeat"})
+        rpdf = pdf[~pdf["is_q"]].rename(columns={"id": "rid", "grp": "rgroup", "feat": "rfeat"})
+        return block_topk(qpdf, rpdf)
 
     def block_topk(qpdf: pd.DataFrame, rpdf: pd.DataFrame) -> pd.DataFrame:
         if qpdf.empty or rpdf.empty:
@@ -92,8 +105,7 @@ def knn(query: DataFrame, ref: DataFrame, k: int, block_rows: int = BLOCK_ROWS,
                              "distance": np.asarray(out_d, dtype=float),
                              "rlabel": lab.reindex(out_r).to_numpy()})
 
-    cands = (q.groupBy("qb", "rb").cogroup(r.groupBy("qb", "rb"))
-             .applyInPandas(block_topk, NEIGHBOR_SCHEMA))
+    cands = both.groupBy("qb", "rb").applyInPandas(block_group, NEIGHBOR_SCHEMA)
     w = Window.partitionBy("qid").orderBy("distance", "rid")
     return cands.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
 

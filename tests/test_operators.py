@@ -227,3 +227,18 @@ def test_frames_hold_ten_consecutive_rows(spark):
     out = sequence.frames(df, "subject_id", "window_id", length=10).orderBy("window_id").collect()
     assert [r.window_id for r in out] == [9, 10, 11, 12, 13]
     assert out[0].frames == [[float(i)] for i in range(10)]
+
+
+@pytest.mark.parametrize("partitions", ["2", "8"])
+def test_knn_join_gives_every_query_five_rows(spark, sf001, partitions):
+    from sensorspark.plans import learners
+
+    old = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    try:
+        out = learners.knn_join(spark, sf001)
+        per = {r.window_id: r["count"] for r in out.groupBy("window_id").count().collect()}
+        n_query = learners.C.test_rows(spark, sf001).count()
+        assert len(per) == n_query and set(per.values()) == {5}
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", old)
