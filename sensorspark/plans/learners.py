@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorspark.functions import labels as L
+from sensorspark.models import boosting as BOOST
 from sensorspark.models import common as C
 from sensorspark.models import generative as GEN
 from sensorspark.models import linear as LIN
@@ -246,3 +247,20 @@ def kernel_svm(spark: SparkSession, root: str, n_landmarks: int = N_LANDMARKS) -
         parts.append(scored.select(F.lit(name).alias("kernel"), "window_id", "scored",
                                    "prediction", "margins"))
     return parts[0].unionByName(parts[1])
+
+
+# -- boosted stumps ----------------------------------------------------------
+
+BOOST_ROUNDS = 50
+
+
+def adaboost(spark: SparkSession, root: str, rounds: int = BOOST_ROUNDS) -> DataFrame:
+    """Fifty rounds of reweighted decision stumps with the real-valued
+    multi-class SAMME update; scores are class probabilities."""
+    train = C.with_subject_folds(C.training_rows(spark, root)).persist()
+    idx = F.array_position(F.array(*[F.lit(c) for c in C.CLASSES]), F.col("label")) - 1
+    frame = train.select("features", idx.cast("int").alias("label"), "fold")
+    folds = sorted(r["fold"] for r in train.select("fold").distinct().collect())
+    models, cuts = BOOST.train_folds(frame, folds, len(C.CLASSES), rounds)
+    scorers = {f: BOOST.scorer(s, cuts, len(C.CLASSES)) for f, s in models.items()}
+    return C.score_by_fold(C.scoring_frame(train, C.test_rows(spark, root)), scorers)
