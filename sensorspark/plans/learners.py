@@ -15,6 +15,7 @@ from sensorspark.models import generative as GEN
 from sensorspark.models import linear as LIN
 from sensorspark.models import mllib as ML
 from sensorspark.models import neighbors as NB
+from sensorspark.models import trees as TREES
 from sensorspark.models.moments import grouped_moments
 from sensorspark.operators import sequence, splits
 from sensorspark.session import job_path
@@ -264,3 +265,49 @@ def adaboost(spark: SparkSession, root: str, rounds: int = BOOST_ROUNDS) -> Data
     models, cuts = BOOST.train_folds(frame, folds, len(C.CLASSES), rounds)
     scorers = {f: BOOST.scorer(s, cuts, len(C.CLASSES)) for f, s in models.items()}
     return C.score_by_fold(C.scoring_frame(train, C.test_rows(spark, root)), scorers)
+
+
+# -- small best-first trees --------------------------------------------------
+
+# (max depth, max leaves, min rows per leaf) of the four small trees.
+TREE_VARIANTS = [(5, 5, 10), (5, 10, 20), (10, 5, 10), (10, 10, 20)]
+
+
+def decision_tree(spark: SparkSession, root: str) -> DataFrame:
+    """Four entropy trees grown best first under depth, leaf-count and
+    minimum-leaf caps; each window gets its class and the 0-based id of the
+    leaf it reaches, out of fold and on unlabelled windows."""
+    import numpy as np
+    import pandas as pd
+
+    train = C.with_subject_folds(C.training_rows(spark, root)).persist()
+    idx = F.array_position(F.array(*[F.lit(c) for c in C.CLASSES]), F.col("label")) - 1
+    folds = sorted(r["fold"] for r in train.select("fold").distinct().collect())
+    trees, cuts = TREES.grow(train.select("features", idx.cast("int").alias("label"), "fold"),
+                             folds, TREE_VARIANTS, len(C.CLASSES))
+    fns = {key: TREES.predictor(t, cuts) for key, t in trees.items()}
+    classes = np.asarray(C.CLASSES)
+
+    def run(batches):
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            out = []
+            x_all = np.stack(pdf["features"].to_numpy()).astype(float)
+            for fold, rows in pdf.groupby("fold").indices.items():
+                for v in range(len(TREE_VARIANTS)):
+                    fn = fns.get((v, int(fold)))
+                    if fn is None:
+                        continue
+                    cls, leaf = fn(x_all[rows])
+                    out.append(pd.DataFrame({
+                        "variant": np.full(len(rows), v, dtype="int32"),
+                        "window_id": pdf["window_id"].to_numpy()[rows],
+                        "scored": pdf["scored"].to_numpy()[rows],
+                        "prediction": classes[cls].astype("int32"),
+                        "leaf": leaf.astype("int32")}))
+            if out:
+                yield pd.concat(out, ignore_index=True)
+
+    return C.scoring_frame(train, C.test_rows(spark, root)).mapInPandas(
+        run, "variant int, window_id long, scored string, prediction int, leaf int")
