@@ -200,3 +200,42 @@ SELECT subject_id, run_no, activity, first_window_id, last_window_id, length,
        lead(activity) OVER (PARTITION BY subject_id ORDER BY run_no) AS next_activity
 FROM r
 """
+
+# The 561 feature columns as one DuckDB list, in column order.
+FEATURE_LIST_SQL = "[" + ", ".join(f"f{i}" for i in range(1, 562)) + "]"
+
+CHECK_TRANSITIONS_SQL = f"""
+WITH runs AS ({LABEL_RUNS_SQL}),
+m AS (SELECT a.activity AS from_activity, a.next_activity AS to_activity,
+             (a.next_activity BETWEEN 7 AND 12 AND b.next_activity IS NOT DISTINCT FROM a.activity)
+                 AS flag
+      FROM runs a LEFT JOIN runs b ON b.subject_id = a.subject_id AND b.run_no = a.run_no + 1
+      WHERE a.next_activity IS NOT NULL)
+SELECT from_activity, to_activity, count(*) AS n, count(*) FILTER (WHERE flag) AS flagged
+FROM m GROUP BY ALL
+"""
+
+ADD_GROUP_FLAG_SQL = f"""
+SELECT window_id, list_concat({FEATURE_LIST_SQL},
+       [CASE WHEN activity BETWEEN 1 AND 3 THEN 1.0 WHEN activity BETWEEN 4 AND 12 THEN 0.0 END])
+       AS features
+FROM {DISTINCT_WINDOWS}
+"""
+
+LAG_CONTEXT_SQL = f"""
+WITH w AS (SELECT window_id, subject_id, activity, {FEATURE_LIST_SQL} AS f FROM {DISTINCT_WINDOWS})
+SELECT window_id, subject_id, activity,
+       list_concat(f, first_value(f) OVER (PARTITION BY subject_id ORDER BY window_id
+                                           ROWS BETWEEN 1 PRECEDING AND CURRENT ROW),
+                      first_value(f) OVER (PARTITION BY subject_id ORDER BY window_id
+                                           ROWS BETWEEN 2 PRECEDING AND CURRENT ROW)) AS context
+FROM w
+"""
+
+LEAD_CONTEXT_SQL = f"""
+WITH w AS (SELECT window_id, subject_id, {FEATURE_LIST_SQL} AS f FROM {DISTINCT_WINDOWS})
+SELECT window_id, subject_id,
+       list_concat(f, last_value(f) OVER (PARTITION BY subject_id ORDER BY window_id
+                                          ROWS BETWEEN CURRENT ROW AND 1 FOLLOWING)) AS context
+FROM w
+"""

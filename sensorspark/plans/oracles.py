@@ -15,6 +15,10 @@ ORACLES: dict[str, str] = {
     "focus_labels": activity.FOCUS_LABELS_SQL,
     "class_counts": activity.CLASS_COUNTS_SQL,
     "label_runs": activity.LABEL_RUNS_SQL,
+    "check_transitions": activity.CHECK_TRANSITIONS_SQL,
+    "add_group_flag": activity.ADD_GROUP_FLAG_SQL,
+    "lag_context": activity.LAG_CONTEXT_SQL,
+    "lead_context": activity.LEAD_CONTEXT_SQL,
     "epoch_metrics": trainlog.EPOCH_METRICS_SQL,
     "accuracy": trainlog.ACCURACY_SQL,
     "running_accuracy": trainlog.RUNNING_ACCURACY_SQL,
