@@ -34,4 +34,6 @@ ORACLES: dict[str, str] = {
     "label_readings": readings.LABEL_READINGS_SQL,
     "subject_activity_time": readings.SUBJECT_ACTIVITY_TIME_SQL,
     "jerk_and_magnitude": readings.JERK_AND_MAGNITUDE_SQL,
+    "sensor_windows": readings.SENSOR_WINDOWS_SQL,
+    "gravity_angles": readings.GRAVITY_ANGLES_SQL,
 }

@@ -211,3 +211,46 @@ SELECT a.session_id, a.seq,
        (a.acc_z - p.acc_z) * 50.0 AS jerk_z
 FROM s a LEFT JOIN s p ON p.session_id = a.session_id AND p.seq = a.seq - 1
 """
+
+WINDOW_MEMBERS = """
+x AS (SELECT *, seq // 64 AS window_no FROM {src}
+      UNION ALL SELECT *, seq // 64 - 1 AS window_no FROM {src} WHERE seq >= 64)
+"""
+
+SENSOR_WINDOWS_SQL = f"""
+WITH {FIRST_COPIES},
+b AS (SELECT session_id, min(subject_id) AS subject_id, max(seq) AS max_seq FROM s GROUP BY session_id),
+g AS (SELECT session_id, subject_id, CAST(unnest(range(0, (max_seq - 127) // 64 + 1)) AS BIGINT) AS window_no
+      FROM b WHERE max_seq >= 127),
+{WINDOW_MEMBERS.format(src="s")},
+c AS (SELECT session_id, window_no, count(*) AS n_present,
+             count(*) FILTER (WHERE acc_x IS NOT NULL AND acc_y IS NOT NULL AND acc_z IS NOT NULL
+                              AND gyro_x IS NOT NULL AND gyro_y IS NOT NULL AND gyro_z IS NOT NULL)
+                 AS n_complete,
+             min(ts) AS start_ts, max(ts) AS end_ts
+      FROM x GROUP BY session_id, window_no)
+SELECT g.session_id, g.subject_id, g.window_no, g.window_no * 64 AS start_seq,
+       CAST(coalesce(c.n_present, 0) AS INTEGER) AS n_present,
+       CAST(coalesce(c.n_complete, 0) AS INTEGER) AS n_complete,
+       coalesce(c.n_complete, 0) = 128 AS complete, c.start_ts, c.end_ts
+FROM g LEFT JOIN c USING (session_id, window_no)
+"""
+
+GRAVITY_ANGLES_SQL = f"""
+WITH {FIRST_COPIES},
+a AS (SELECT * FROM s WHERE acc_x IS NOT NULL AND acc_y IS NOT NULL AND acc_z IS NOT NULL),
+sess AS (SELECT session_id, avg(acc_x) AS sx, avg(acc_y) AS sy, avg(acc_z) AS sz
+         FROM a GROUP BY session_id),
+{WINDOW_MEMBERS.format(src="a")},
+w AS (SELECT session_id, window_no, avg(acc_x) AS wx, avg(acc_y) AS wy, avg(acc_z) AS wz
+      FROM x GROUP BY session_id, window_no HAVING count(*) = 128),
+j AS (SELECT *, sqrt(wx * wx + wy * wy + wz * wz) AS wn, sqrt(sx * sx + sy * sy + sz * sz) AS sn
+      FROM w JOIN sess USING (session_id))
+SELECT session_id, window_no,
+       CASE WHEN wn > 0 THEN acos(greatest(-1.0, least(1.0, wx / wn))) END AS angle_x,
+       CASE WHEN wn > 0 THEN acos(greatest(-1.0, least(1.0, wy / wn))) END AS angle_y,
+       CASE WHEN wn > 0 THEN acos(greatest(-1.0, least(1.0, wz / wn))) END AS angle_z,
+       CASE WHEN wn * sn > 0 THEN acos(greatest(-1.0, least(1.0,
+            (wx * sx + wy * sy + wz * sz) / (wn * sn)))) END AS angle_session
+FROM j
+"""
