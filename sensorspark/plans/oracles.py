@@ -36,4 +36,5 @@ ORACLES: dict[str, str] = {
     "jerk_and_magnitude": readings.JERK_AND_MAGNITUDE_SQL,
     "sensor_windows": readings.SENSOR_WINDOWS_SQL,
     "gravity_angles": readings.GRAVITY_ANGLES_SQL,
+    "window_statistics": readings.WINDOW_STATISTICS_SQL,
 }

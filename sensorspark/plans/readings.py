@@ -254,3 +254,22 @@ SELECT session_id, window_no,
             (wx * sx + wy * sy + wz * sz) / (wn * sn)))) END AS angle_session
 FROM j
 """
+
+WINDOW_STATISTICS_SQL = f"""
+WITH {FIRST_COPIES},
+{WINDOW_MEMBERS.format(src="s")},
+full_windows AS (SELECT session_id, window_no FROM x GROUP BY session_id, window_no
+                 HAVING count(*) = 128),
+v AS (SELECT session_id, window_no,
+             unnest(['acc_x', 'acc_y', 'acc_z', 'gyro_x', 'gyro_y', 'gyro_z']) AS channel,
+             unnest([acc_x, acc_y, acc_z, gyro_x, gyro_y, gyro_z]) AS value
+      FROM x JOIN full_windows USING (session_id, window_no)),
+m AS (SELECT session_id, window_no, channel, quantile_cont(value, 0.5) AS med
+      FROM v GROUP BY ALL)
+SELECT session_id, window_no, channel, CAST(count(value) AS INTEGER) AS n, avg(value) AS mean,
+       stddev_pop(value) AS sd, min(med) AS median, quantile_cont(abs(value - med), 0.5) AS mad,
+       min(value) AS min, max(value) AS max, avg(value * value) AS energy,
+       quantile_cont(value, 0.75) - quantile_cont(value, 0.25) AS iqr
+FROM v JOIN m USING (session_id, window_no, channel)
+GROUP BY session_id, window_no, channel
+"""
