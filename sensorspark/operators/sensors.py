@@ -167,11 +167,14 @@ def per_channel(windows: DataFrame, channels: list[str] | None = None) -> DataFr
 def dft_magnitudes(vals: pd.Series) -> pd.Series:
     """|DFT| of each 128-sample window for bins 0..63 (mean not removed),
     computed for a whole Arrow batch at once."""
-    if len(vals) == 0:
-        return pd.Series([], dtype=object)
-    x = np.stack(vals.to_numpy())
-    mags = np.abs(np.fft.fft(x, axis=1))[:, : x.shape[1] // 2]
-    return pd.Series(list(mags))
+    out = pd.Series([None] * len(vals), dtype=object)
+    ok = [i for i, v in enumerate(vals) if v is not None and len(v) > 0]
+    if ok:
+        x = np.stack([np.asarray(vals.iloc[i], dtype=float) for i in ok])
+        mags = np.abs(np.fft.fft(x, axis=1))[:, : x.shape[1] // 2]
+        for j, i in enumerate(ok):
+            out.iloc[i] = mags[j]
+    return out
 
 
 def burg(x: np.ndarray, order: int) -> np.ndarray | None:
@@ -207,7 +210,7 @@ def burg_udf(order: int):
     def _burg(vals: pd.Series) -> pd.Series:
         out = []
         for v in vals:
-            c = burg(v, order)
+            c = None if v is None else burg(v, order)
             out.append(None if c is None else c.tolist())
         return pd.Series(out, dtype=object)
     return _burg

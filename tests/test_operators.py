@@ -242,3 +242,16 @@ def test_knn_join_gives_every_query_five_rows(spark, sf001, partitions):
         assert len(per) == n_query and set(per.values()) == {5}
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", old)
+
+
+def test_burg_recovers_an_ar2_process():
+    from sensorspark.operators.sensors import burg
+
+    rng = np.random.default_rng(4)
+    x = np.zeros(5000)
+    for t in range(2, len(x)):
+        x[t] = 0.6 * x[t - 1] - 0.3 * x[t - 2] + rng.normal()
+    a = burg(x, 4)
+    assert a[0] == pytest.approx(0.6, abs=0.05) and a[1] == pytest.approx(-0.3, abs=0.05)
+    assert abs(a[2]) < 0.05 and abs(a[3]) < 0.05
+    assert burg(np.ones(128), 4) is None
