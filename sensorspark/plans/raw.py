@@ -100,3 +100,20 @@ def raw_to_prediction(spark: SparkSession, root: str, folds: int = 5) -> DataFra
     return scored.select(F.floor(F.col("window_id") / F.lit(1 << 20)).cast("long").alias("session_id"),
                          F.pmod(F.col("window_id"), F.lit(1 << 20)).alias("window_no"),
                          "scored", "prediction", "scores")
+
+
+# Noise low-pass at 20 Hz and gravity low-pass at 0.3 Hz for 50 Hz readings.
+NOISE_CUTOFF_HZ, NOISE_TAPS = 20.0, 31
+GRAVITY_CUTOFF_HZ, GRAVITY_TAPS = 0.3, 511
+
+
+def denoise_and_separate(spark: SparkSession, root: str) -> DataFrame:
+    """Median filter and 20 Hz low-pass of every channel, then gravity and
+    body acceleration split by a 0.3 Hz low-pass, per sample.
+
+    The low-passes are zero-phase windowed-sinc FIR filters rather than
+    recursive Butterworth filters, so each session can be filtered in
+    bounded chunks with a halo instead of in one sequential pass."""
+    smp = S.samples(read_table(spark, root, "readings"))
+    return S.filter_chunks(smp, S.lowpass_taps(NOISE_CUTOFF_HZ, S.RATE_HZ, NOISE_TAPS),
+                           S.lowpass_taps(GRAVITY_CUTOFF_HZ, S.RATE_HZ, GRAVITY_TAPS))
