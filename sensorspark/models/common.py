@@ -74,15 +74,19 @@ def score_by_fold(frame: DataFrame, models: dict[int, Proba], classes=None,
                 continue
             out = []
             for fold, idx in pdf.groupby("fold").indices.items():
+                model = models.get(int(fold))
+                if model is None:
+                    continue
                 part = pdf.iloc[idx]
                 x = np.stack(part["features"].to_numpy()).astype(float)
-                p = models[int(fold)](x)
+                p = model(x)
                 pred = np.asarray(classes)[np.argmax(p, axis=1)]
                 out.append(pd.DataFrame({"window_id": part["window_id"].to_numpy(),
                                          "scored": part["scored"].to_numpy(),
                                          "prediction": pred.astype("int32"),
                                          column: list(p)}))
-            yield pd.concat(out, ignore_index=True)
+            if out:
+                yield pd.concat(out, ignore_index=True)
 
     return frame.mapInPandas(run, schema)
 

@@ -120,11 +120,20 @@ FAMILIES = {
 
 
 def fold_params(mom: pd.DataFrame, family: str, classes=None) -> dict[int, dict]:
-    """Fitted parameters per held-out fold plus the full model (key -1)."""
+    """Fitted parameters per held-out fold plus the full model (key -1).
+
+    A fold whose training rows are empty gets no model, so its rows are
+    not scored.
+    """
     full, fit, _ = FAMILIES[family]
+    if mom.empty:
+        return {}
     folds = sorted(int(f) for f in mom["fold"].unique())
-    params = {f: fit(_class_stats(mom, f, full)) for f in folds}
-    params[TEST_FOLD] = fit(_class_stats(mom, None, full))
+    params = {}
+    for f in folds + [None]:
+        stats = _class_stats(mom, f, full)
+        if stats:
+            params[TEST_FOLD if f is None else f] = fit(stats)
     for p in params.values():
         p["all"] = classes
     return params

@@ -34,7 +34,7 @@ def gaussian_nb(spark: SparkSession, root: str) -> DataFrame:
     complete unlabelled window."""
     train = C.training_rows(spark, root).withColumn("fold", F.lit(0))
     mom = grouped_moments(train, ["fold", "label"])
-    models = {C.TEST_FOLD: GEN.nb_proba(GEN.nb_fit(GEN._class_stats(mom, None, False)))}
+    models = {f: GEN.nb_proba(p) for f, p in GEN.fold_params(mom, "gaussian_nb").items()}
     frame = C.test_rows(spark, root).select(
         "window_id", F.lit(C.TEST_FOLD).alias("fold"), "features", F.lit("test").alias("scored"))
     return C.score_by_fold(frame, models).select("window_id", "prediction", "scores")
@@ -164,9 +164,17 @@ RF_MAX_DEPTH = 30  # the deepest tree MLlib grows: "no depth limit"
 SEED = 42
 
 
+def _nothing_to_fit(spark: SparkSession, train: DataFrame, schema: str) -> DataFrame | None:
+    """An empty result when there is no complete training row to fit on."""
+    return spark.createDataFrame([], schema) if train.isEmpty() else None
+
+
 def _mllib(spark: SparkSession, root: str, make, output: str = "probability",
            column: str = "scores") -> DataFrame:
     train = C.with_subject_folds(C.training_rows(spark, root))
+    empty = _nothing_to_fit(spark, train, C.SCORE_SCHEMA.replace("scores", column))
+    if empty is not None:
+        return empty
     return ML.oof_and_test(train, C.test_rows(spark, root), make, output, column)
 
 
@@ -189,6 +197,9 @@ def random_forest(spark: SparkSession, root: str, model_path: str | None = None)
                                       minInstancesPerNode=1, maxBins=32)
     full: list = []
     train = C.with_subject_folds(C.training_rows(spark, root))
+    empty = _nothing_to_fit(spark, train, C.SCORE_SCHEMA)
+    if empty is not None:
+        return empty
     out = ML.oof_and_test(train, C.test_rows(spark, root), make, keep_full=full)
     path = model_path or job_path(spark, "random_forest", source=root)
     full[0].write().overwrite().save(path)
@@ -232,6 +243,9 @@ def linear_svm(spark: SparkSession, root: str) -> DataFrame:
     """One-against-rest linear SVM, hinge loss, C = 1, unstandardised
     features; margins in code order."""
     train = C.with_subject_folds(C.training_rows(spark, root))
+    empty = _nothing_to_fit(spark, train, C.SCORE_SCHEMA.replace("scores", "margins"))
+    if empty is not None:
+        return empty
     return _svm(train, C.test_rows(spark, root))
 
 
@@ -239,6 +253,9 @@ def kernel_svm(spark: SparkSession, root: str, n_landmarks: int = N_LANDMARKS) -
     """RBF and cubic-polynomial SVMs (gamma 1/561) through a Nystroem map
     from a bounded seeded set of landmark windows."""
     train = C.with_subject_folds(C.training_rows(spark, root)).persist()
+    empty = _nothing_to_fit(spark, train, "kernel string, " + C.SCORE_SCHEMA.replace("scores", "margins"))
+    if empty is not None:
+        return empty
     test = C.test_rows(spark, root)
     marks = LIN.landmarks(train, n_landmarks)
     gamma = 1.0 / marks.shape[1]
@@ -259,6 +276,9 @@ def adaboost(spark: SparkSession, root: str, rounds: int = BOOST_ROUNDS) -> Data
     """Fifty rounds of reweighted decision stumps with the real-valued
     multi-class SAMME update; scores are class probabilities."""
     train = C.with_subject_folds(C.training_rows(spark, root)).persist()
+    empty = _nothing_to_fit(spark, train, C.SCORE_SCHEMA)
+    if empty is not None:
+        return empty
     idx = F.array_position(F.array(*[F.lit(c) for c in C.CLASSES]), F.col("label")) - 1
     frame = train.select("features", idx.cast("int").alias("label"), "fold")
     folds = sorted(r["fold"] for r in train.select("fold").distinct().collect())
@@ -281,6 +301,10 @@ def decision_tree(spark: SparkSession, root: str) -> DataFrame:
     import pandas as pd
 
     train = C.with_subject_folds(C.training_rows(spark, root)).persist()
+    empty = _nothing_to_fit(spark, train,
+                            "variant int, window_id long, scored string, prediction int, leaf int")
+    if empty is not None:
+        return empty
     idx = F.array_position(F.array(*[F.lit(c) for c in C.CLASSES]), F.col("label")) - 1
     folds = sorted(r["fold"] for r in train.select("fold").distinct().collect())
     trees, cuts = TREES.grow(train.select("features", idx.cast("int").alias("label"), "fold"),
