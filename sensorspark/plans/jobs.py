@@ -51,7 +51,7 @@ def binary_predictions(spark: SparkSession, root: str) -> tuple[DataFrame, dict]
     out = scored.select("window_id", "scored", "prediction",
                         F.col("scores")[1].alias("p_dynamic"))
     return out.join(train.select("window_id", F.col("label").alias("_y")), "window_id", "left"), \
-        params[C.TEST_FOLD]
+        params.get(C.TEST_FOLD)
 
 
 def binary_activity_job(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
@@ -66,7 +66,8 @@ def binary_activity_job(spark: SparkSession, root: str, out_dir: str | None = No
     stored = spark.read.parquet(out_dir + "/predictions")
     test = stored.where("scored = 'test'")
     sinks.write_lines(test, "window_id", F.col("prediction").cast("string"), out_dir + "/test_txt")
-    _save_params(spark, params, out_dir + "/model")
+    if params is not None:
+        _save_params(spark, params, out_dir + "/model")
     acc = stored.where("scored = 'oof'").agg(
         F.avg((F.col("prediction") == F.col("_y")).cast("double")).alias("a"),
         F.count(F.lit(1)).alias("n")).first()
@@ -125,7 +126,8 @@ def multiclass_activity_job(spark: SparkSession, root: str, out_dir: str | None
     oof = stored.where("scored = 'oof' AND prediction IS NOT NULL").join(truth, "window_id")
     from sensorspark.plans.learners import confusion_long
     confusion_long(oof.select("label", "prediction")).write.mode("overwrite").parquet(out_dir + "/confusion")
-    _save_params(spark, params[C.TEST_FOLD], out_dir + "/model")
+    if C.TEST_FOLD in params:
+        _save_params(spark, params[C.TEST_FOLD], out_dir + "/model")
     per_fold = oof.groupBy("fold").agg(F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("a"),
                                        F.count(F.lit(1)).alias("n"))
     agg = per_fold.agg(F.avg("a").alias("a"), F.sum("n").alias("n")).first()
