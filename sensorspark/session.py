@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 OUTPUT_CONF = "spark.sensorspark.output.dir"
 
@@ -38,24 +38,17 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``.
 
-    When the setting is absent (a local test session) a private folder is
-    created under the system temporary directory and registered, so that
-    ``DataFrame.checkpoint()`` works.
+    Where the setting is absent, a folder below the session's warehouse is
+    used: every executor can reach the warehouse, which does not hold for a
+    machine's temporary folder.  The folder is registered with the session,
+    so ``DataFrame.checkpoint()`` works.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        sc = spark.sparkContext
-        root = sc.getCheckpointDir()
-        if not root:
-            import tempfile
-
-            root = tempfile.mkdtemp(prefix="sensorspark-ckpt-")
-            sc.setCheckpointDir(root)
-            root = sc.getCheckpointDir()
+        root = output_root(spark).rstrip("/") + "/checkpoints"
         spark.conf.set("spark.checkpoint.dir", root)
-    else:
-        if not spark.sparkContext.getCheckpointDir():
-            spark.sparkContext.setCheckpointDir(root)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(root)
     return root
 
 
@@ -88,10 +81,19 @@ def job_path(spark: SparkSession, *parts: str, source: str | None = None) -> str
 
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh folder below the checkpoint root for an intermediate table."""
-    root = checkpoint_root(spark)
-    if root.startswith("file:"):
-        root = root[len("file:"):]
-    return os.path.join(root, f"{name}-{uuid.uuid4().hex[:12]}")
+    return f"{checkpoint_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def staged(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a fresh shared table and read it back.
+
+    Cuts the lineage: what follows rereads the table when an executor is
+    lost, and frames that are used several times are computed once.
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, name)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 _SHIPPED: set[int] = set()
