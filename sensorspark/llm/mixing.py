@@ -82,7 +82,7 @@ def domain_posteriors(docs: DataFrame, evidence: dict[str, list[float]], prior:
                           F.posexplode_outer("features").alias("at", "feature"))
     rows = placed.where((F.coalesce("at", F.lit(0)) == 0) | F.col("feature").isin(list(evidence))).join(
         F.broadcast(known), "feature", "left")
-    sums = [F.coalesce(F.sum(F.col("weights")[i]), F.lit(0.0)) + p for i, p in enumerate(prior)]
+    sums = [F.coalesce(F.sum(F.get("weights", F.lit(i))), F.lit(0.0)) + p for i, p in enumerate(prior)]
     scored = rows.groupBy("doc_id").agg(
         F.sum(F.when(F.coalesce("at", F.lit(0)) == 0, F.col("tokens")).otherwise(0)).alias("tokens"),
         F.array(*sums).alias("s"))

@@ -89,6 +89,7 @@ def plan_parts(sample: np.ndarray, total: int, distance: int) -> list[tuple[int,
     Any plan finds every pair within ``distance``; the estimates only decide
     how much work that takes.
     """
+    total = max(total, 1)
     bits = ((sample[:, None] >> np.arange(BITS, dtype=np.uint64)) & np.uint64(1)).astype(float)
     apart = sample[:, None] ^ sample[None, :] if len(sample) > 1 else np.zeros((1, 1), np.uint64)
     best: tuple[float, list[tuple[int, int]]] = (float("inf"), [])
