@@ -47,11 +47,6 @@ def array_sum(col) -> Column:
     return F.aggregate(_c(col), F.lit(0.0), lambda acc, x: acc + x)
 
 
-def array_mean(col) -> Column:
-    c = _c(col)
-    return array_sum(c) / F.size(c)
-
-
 def with_zscore(df, col: str, out: str | None = None):
     """Replace (or add as ``out``) each sample by ``(x - mean) / sd`` with the
     record's mean and population deviation.
@@ -71,16 +66,9 @@ def with_zscore(df, col: str, out: str | None = None):
     # Two-pass variance for accuracy: sum of squared deviations from the mean.
     squares = F.aggregate(c, F.lit(0.0), lambda acc, x: acc + (x - F.col("_zm")) * (x - F.col("_zm")))
     tmp = tmp.withColumn("_zv", F.try_divide(squares, n))
-    tmp = tmp.withColumn("_zsd", F.sqrt("_zv"))
+    # Rounding leaves a residue in the variance of a flat record, so it is told by its range.
+    tmp = tmp.withColumn("_zsd", F.when(F.array_min(c) < F.array_max(c), F.sqrt("_zv")))
     z = F.when(c.isNull(), F.lit(None)).when(F.size(c) == 0, c).otherwise(
         F.transform(c, lambda x: F.when(F.col("_zsd") > 0, (x - F.col("_zm")) / F.col("_zsd"))
                     .otherwise(F.lit(0.0))))
     return tmp.withColumn(out, z).drop("_zs", "_zm", "_zv", "_zsd")
-
-
-def one_hot_share(labels: Column, classes: list[int]) -> Column:
-    """Share of each class among an array of labels, in ``classes`` order."""
-    n = F.size(labels).cast("double")
-    return F.array(*[
-        F.size(F.filter(labels, lambda x, k=k: x == F.lit(k))).cast("double") / n
-        for k in classes])

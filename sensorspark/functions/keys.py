@@ -42,22 +42,3 @@ def normal(seed: int, *cols) -> Column:
     u1 = uniform(seed, *cols, F.lit(1))
     u2 = uniform(seed, *cols, F.lit(2))
     return F.sqrt(F.lit(-2.0) * F.log(u1)) * F.cos(F.lit(2.0 * math.pi) * u2)
-
-
-def poisson_count(lam: float, u: Column, max_k: int = 40) -> Column:
-    """Inverse-CDF Poisson(lam) draw from one uniform ``u``.
-
-    Used for independent per-row bootstrap weights when exact sample sizes
-    are not required.
-    """
-    expr = F.lit(max_k)
-    cdf = 0.0
-    p = math.exp(-lam)
-    bounds = []
-    for k in range(max_k):
-        cdf += p
-        bounds.append((k, cdf))
-        p *= lam / (k + 1)
-    for k, c in reversed(bounds):
-        expr = F.when(u < F.lit(c), F.lit(k)).otherwise(expr)
-    return expr

@@ -76,11 +76,3 @@ def grouped_moments(df: DataFrame, keys: list[str], features: str = "features",
     out["s"] = out["s"].map(np.asarray)
     out["q"] = out["q"].map(np.asarray)
     return out
-
-
-def subtract(total: pd.Series, part: pd.Series | None) -> tuple:
-    """Statistics of ``total`` minus ``part`` (e.g. all folds but one)."""
-    if part is None:
-        return total["n"], total["s"], total["q"]
-    return total["n"] - part["n"], total["s"] - part["s"], total["q"] - part["q"]
-

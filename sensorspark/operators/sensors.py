@@ -183,9 +183,9 @@ def burg(x: np.ndarray, order: int) -> np.ndarray | None:
     Returns None for a constant input.
     """
     x = np.asarray(x, dtype=float)
-    x = x - x.mean()
-    if not np.any(x):
+    if not len(x) or x.min() == x.max():
         return None
+    x = x - x.mean()
     f = x.copy()
     b = x.copy()
     a = np.zeros(0)
@@ -229,10 +229,14 @@ def lowpass_taps(cutoff_hz: float, rate_hz: float, taps: int) -> np.ndarray:
 
 
 def centered_filter(x: np.ndarray, taps: np.ndarray) -> np.ndarray:
-    """Zero-phase FIR output of the same length as ``x`` (zeros beyond the
-    ends), for any input length."""
+    """Zero-phase FIR output of the same length as ``x``, for any length.
+
+    Near the ends the taps that hit samples are weighted up to unit gain, so
+    a constant signal stays constant.
+    """
     start = (len(taps) - 1) // 2
-    return np.convolve(x, taps, mode="full")[start:start + len(x)]
+    gain = np.convolve(np.ones(len(x)), taps, mode="full")[start:start + len(x)]
+    return np.convolve(x, taps, mode="full")[start:start + len(x)] / gain
 
 
 def median3(x: np.ndarray) -> np.ndarray:

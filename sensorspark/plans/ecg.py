@@ -197,10 +197,6 @@ def sharded_signal_dataset(spark: SparkSession, root: str, out_dir: str | None =
     return stored.select("record_id", F.col("shard").cast("int"), "split", "label", "start", "window")
 
 
-def current_rhythm_codes(spark: SparkSession, root: str) -> DataFrame:
-    return R.current_labels(spark, root).select("record_id", L.rhythm_code("label").alias("code"))
-
-
 # -- reference SQL (DuckDB, tables as views) --------------------------------
 
 CURRENT_LABELS = """

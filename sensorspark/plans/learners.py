@@ -104,7 +104,9 @@ def _knn_sides(spark: SparkSession, root: str):
 def knn_join(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
     """The five nearest labelled windows of every unlabelled window by
     Euclidean distance over the 561 features (ties by smaller id)."""
-    query, ref = _knn_sides(spark, root)
+    labelled = windows(spark, root).where(complete(F.col("features")))  # whatever their code
+    query = C.test_rows(spark, root).select(F.col("window_id").alias("qid"), "features")
+    ref = labelled.select(F.col("window_id").alias("rid"), F.lit(0).alias("rlabel"), "features")
     nb = NB.knn(query, ref, k)
     return nb.select(F.col("qid").alias("window_id"), F.col("rid").alias("neighbor_id"),
                      F.col("rank").cast("int"), "distance")

@@ -80,7 +80,7 @@ def ingest_model_outputs(spark: SparkSession, root: str, out_dir: str | None = N
     scores = F.when(one, F.col("_vs")[0]["scores"])
     j = g.join(known, "window_id", "left")
     m = F.col("model")
-    spec_ok = (F.col("epoch").between(1, 20) & F.coalesce(F.size(scores) == 3, F.lit(False))
+    spec_ok = (F.coalesce(F.col("epoch").between(1, 20), F.lit(False)) & F.coalesce(F.size(scores) == 3, F.lit(False))
                & F.coalesce(A.all_finite(scores), F.lit(False)))
     reason = (F.when(~one, F.lit("conflict"))
               .when(F.col("_known").isNull(), F.lit("orphan"))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from sensorspark.operators import sensors as S
 from sensorspark.session import job_path, scratch_path
-from sensorspark.sources.tables import ACC, GYRO, SCHEMAS, SENSOR_CHANNELS
+from sensorspark.sources.tables import ACC, GYRO, SCHEMAS, SENSOR_CHANNELS, table_path
 
 BUCKETS = 64
 SAMPLE_COLS = ["subject_id", "session_id", "seq", "ts", "received_at", *SENSOR_CHANNELS]
@@ -74,6 +74,10 @@ def reading_stream(spark: SparkSession, root: str, files_per_trigger: int | None
     reader = spark.readStream.schema(SCHEMAS["readings"])
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    table = spark._jvm.org.apache.hadoop.fs.Path(table_path(root, "readings"))
+    files = table.getFileSystem(spark._jsc.hadoopConfiguration())
+    if files.exists(table) and files.getFileStatus(table).isDirectory():
+        return reader.parquet(table_path(root, "readings"))
     # A file stream watches a folder; the glob keeps it to the readings files.
     return reader.option("pathGlobFilter", "readings*.parquet").parquet(root)
 

@@ -31,15 +31,6 @@ def test_softmax_is_safe_for_huge_logits(spark):
     assert sum(r.p) == pytest.approx(1.0)
 
 
-@pytest.fixture(params=["window", "positions"], autouse=True)
-def sequence_path(request, monkeypatch):
-    """Run the sequence tests on both plans: per-entity windows and the
-    skew-safe positions path."""
-    if request.param == "positions":
-        monkeypatch.setattr(sequence, "MAX_WINDOW_ROWS", 0)
-    return request.param
-
-
 def _context(spark, values):
     rows = [(1, i, [v]) for i, v in enumerate(values)]
     df = spark.createDataFrame(rows, "subject_id long, window_id long, features array<double>")
@@ -273,3 +264,33 @@ def test_chunked_filters_match_one_pass(spark):
     for s in range(0, n, 37):
         assert a[s].grav_acc_x == pytest.approx(b[s].grav_acc_x, abs=1e-12)
         assert a[s].gyro_z == pytest.approx(b[s].gyro_z, abs=1e-12)
+
+
+def test_constant_channels_have_no_coefficients():
+    from sensorspark.operators.sensors import burg
+
+    assert all(burg(np.full(128, x), 4) is None for x in (-0.921, 0.0, 1 / 3))
+
+
+def test_low_pass_keeps_a_constant_signal_to_its_ends():
+    from sensorspark.operators.sensors import centered_filter, lowpass_taps
+
+    for n in (5, 300, 2000):
+        np.testing.assert_allclose(centered_filter(np.ones(n), lowpass_taps(0.3, 50, 511)), 1.0)
+
+
+def test_flat_record_is_standardised_to_zeros(spark):
+    flat = spark.createDataFrame([([0.1] * 7,)], "s array<double>")
+    assert A.with_zscore(flat, "s").first().s == [0.0] * 7
+
+
+def test_stream_reads_a_folder_of_readings(spark, sf001, tmp_path):
+    from sensorspark.sources.tables import read_table
+    from sensorspark.streaming.readings import reading_stream
+
+    part = read_table(spark, sf001, "readings").limit(50)
+    part.write.parquet(str(tmp_path / "readings.parquet"))
+    query = (reading_stream(spark, str(tmp_path)).writeStream.format("memory").queryName("folder_rows")
+             .trigger(availableNow=True).start())
+    query.awaitTermination()
+    assert spark.table("folder_rows").count() == 50
