@@ -3,8 +3,7 @@ unlabelled windows, and evaluate."""
 
 from __future__ import annotations
 
-from pyspark.ml.classification import (LogisticRegression, MultilayerPerceptronClassifier,
-                                       RandomForestClassifier)
+from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,11 +14,12 @@ from sensorspark.models import generative as GEN
 from sensorspark.models import linear as LIN
 from sensorspark.models import mllib as ML
 from sensorspark.models import neighbors as NB
+from sensorspark.models import perceptron as NET
 from sensorspark.models import trees as TREES
 from sensorspark.models.moments import grouped_moments
 from sensorspark.operators import sequence, splits
-from sensorspark.session import job_path
-from sensorspark.sources.tables import complete, windows
+from sensorspark.session import job_path, staged
+from sensorspark.sources.tables import N_FEATURES, complete, windows
 
 
 def _generative(spark: SparkSession, root: str, family: str) -> DataFrame:
@@ -219,13 +219,30 @@ def bagging(spark: SparkSession, root: str, bags: int = 10, share: float = 0.9)
     return _mllib(spark, root, lambda _n: ML.BaggedForest(_forest, bags, share, SEED))
 
 
-def mlp(spark: SparkSession, root: str, max_iter: int = 60) -> DataFrame:
-    """Perceptron with hidden layers 1024, 2048 and 1024 and seven softmax
-    outputs (MLlib: sigmoid hidden units, L-BFGS)."""
-    def make(_n):
-        return MultilayerPerceptronClassifier(layers=[561, 1024, 2048, 1024, 7], maxIter=max_iter,
-                                              seed=SEED, blockSize=128)
-    return _mllib(spark, root, make)
+HIDDEN_UNITS = [1024, 2048, 1024]
+
+
+def _indexed(train: DataFrame) -> DataFrame:
+    """Training rows with the place of their class in place of its code."""
+    place = F.array_position(F.array(*[F.lit(c) for c in C.CLASSES]), F.col("label")) - 1
+    return train.select("window_id", "features", place.cast("int").alias("label"), "fold")
+
+
+def _folds(train: DataFrame) -> list[int]:
+    return sorted(r["fold"] for r in train.select("fold").distinct().collect())
+
+
+def mlp(spark: SparkSession, root: str) -> DataFrame:
+    """Perceptron with three hidden layers of rectifiers and seven softmax
+    outputs, out of fold and on unlabelled windows."""
+    train = staged(C.with_subject_folds(C.training_rows(spark, root)), "perceptron-folds")
+    empty = _nothing_to_fit(spark, train, C.SCORE_SCHEMA)
+    if empty is not None:
+        return empty
+    sizes = [N_FEATURES, *HIDDEN_UNITS, len(C.CLASSES)]
+    weights = NET.train_folds(_indexed(train), _folds(train), sizes, seed=SEED)
+    return C.score_by_fold(C.scoring_frame(train, C.test_rows(spark, root)),
+                           {fold: NET.scorer(w, sizes) for fold, w in weights.items()})
 
 
 # -- support vector machines ------------------------------------------------
