@@ -37,13 +37,14 @@ def _metrics_row(spark: SparkSession, run_id: str, name: str, value: float, n: i
 
 def binary_predictions(spark: SparkSession, root: str) -> tuple[DataFrame, dict]:
     """Static (0) against dynamic (1) by linear discriminant analysis on the
-    561 features: out of fold over volunteer folds for labelled windows, and
-    from the full model for unlabelled ones.  Returns the scores and the
-    full model's parameters."""
-    w = windows(spark, root).where(L.valid_activity("activity") & complete(F.col("features")))
-    train = C.with_subject_folds(w.select("window_id", "subject_id", "features",
-                                          L.binarize("activity").alias("label")))
-    mom = grouped_moments(train, ["fold", "label"], full=True)
+    561 features: out of fold over volunteer folds for the labelled table, and
+    from the full model for the unlabelled one.  Windows without a valid code
+    are scored too, but teach nothing.  Returns the scores and the full model's
+    parameters."""
+    w = windows(spark, root).where(complete(F.col("features")))
+    label = F.when(L.valid_activity("activity"), L.binarize("activity"))
+    train = C.with_subject_folds(w.select("window_id", "subject_id", "features", label.alias("label")))
+    mom = grouped_moments(train.where("label is not null"), ["fold", "label"], full=True)
     params = GEN.fold_params(mom, "linear_discriminant", BINARY_CLASSES)
     models = {f: GEN.lda_proba(p) for f, p in params.items()}
     scored = C.score_by_fold(C.scoring_frame(train, C.test_rows(spark, root)), models,
@@ -68,7 +69,7 @@ def binary_activity_job(spark: SparkSession, root: str, out_dir: str | None = No
     sinks.write_lines(test, "window_id", F.col("prediction").cast("string"), out_dir + "/test_txt")
     if params is not None:
         _save_params(spark, params, out_dir + "/model")
-    acc = stored.where("scored = 'oof'").agg(
+    acc = stored.where("scored = 'oof' and _y is not null").agg(
         F.avg((F.col("prediction") == F.col("_y")).cast("double")).alias("a"),
         F.count(F.lit(1)).alias("n")).first()
     if acc["n"]:
