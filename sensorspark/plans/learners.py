@@ -3,6 +3,8 @@ unlabelled windows, and evaluate."""
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +13,7 @@ from sensorspark.functions import labels as L
 from sensorspark.models import boosting as BOOST
 from sensorspark.models import common as C
 from sensorspark.models import generative as GEN
+from sensorspark.models import gradient as GRAD
 from sensorspark.models import linear as LIN
 from sensorspark.models import mllib as ML
 from sensorspark.models import neighbors as NB
@@ -306,28 +309,32 @@ def adaboost(spark: SparkSession, root: str, rounds: int = BOOST_ROUNDS) -> Data
     return C.score_by_fold(C.scoring_frame(train, C.test_rows(spark, root)), scorers)
 
 
+# -- gradient-boosted trees ---------------------------------------------------
+
+GRADIENT_STAGES, GRADIENT_DEPTH, LEARNING_RATE = 50, 3, 0.1
+
+
+def gradient_boosting(spark: SparkSession, root: str, stages: int = GRADIENT_STAGES) -> DataFrame:
+    """Fifty stages of depth-3 trees at learning rate 0.1 on the multinomial
+    loss, out of fold and on unlabelled windows."""
+    train = staged(C.with_subject_folds(C.training_rows(spark, root)), "gradient-folds")
+    empty = _nothing_to_fit(spark, train, C.SCORE_SCHEMA)
+    if empty is not None:
+        return empty
+    models, cuts = GRAD.train_folds(_indexed(train), _folds(train), len(C.CLASSES), stages,
+                                    GRADIENT_DEPTH, LEARNING_RATE)
+    return C.score_by_fold(C.scoring_frame(train, C.test_rows(spark, root)),
+                           {fold: GRAD.scorer(m, cuts) for fold, m in models.items()})
+
+
 # -- small best-first trees --------------------------------------------------
 
 # (max depth, max leaves, min rows per leaf) of the four small trees.
 TREE_VARIANTS = [(5, 5, 10), (5, 10, 20), (10, 5, 10), (10, 10, 20)]
 
 
-def decision_tree(spark: SparkSession, root: str) -> DataFrame:
-    """Four entropy trees grown best first under depth, leaf-count and
-    minimum-leaf caps; each window gets its class and the 0-based id of the
-    leaf it reaches, out of fold and on unlabelled windows."""
-    import numpy as np
-    import pandas as pd
-
-    train = C.with_subject_folds(C.training_rows(spark, root)).persist()
-    empty = _nothing_to_fit(spark, train,
-                            "variant int, window_id long, scored string, prediction int, leaf int")
-    if empty is not None:
-        return empty
-    idx = F.array_position(F.array(*[F.lit(c) for c in C.CLASSES]), F.col("label")) - 1
-    folds = sorted(r["fold"] for r in train.select("fold").distinct().collect())
-    trees, cuts = TREES.grow(train.select("features", idx.cast("int").alias("label"), "fold"),
-                             folds, TREE_VARIANTS, len(C.CLASSES))
+def _tree_leaves(frame: DataFrame, trees: dict, cuts) -> DataFrame:
+    """Class and leaf of each row in each variant's tree for the row's fold."""
     fns = {key: TREES.predictor(t, cuts) for key, t in trees.items()}
     classes = np.asarray(C.CLASSES)
 
@@ -352,5 +359,39 @@ def decision_tree(spark: SparkSession, root: str) -> DataFrame:
             if out:
                 yield pd.concat(out, ignore_index=True)
 
-    return C.scoring_frame(train, C.test_rows(spark, root)).mapInPandas(
-        run, "variant int, window_id long, scored string, prediction int, leaf int")
+    return frame.mapInPandas(run, TREE_SCHEMA)
+
+
+TREE_SCHEMA = "variant int, window_id long, scored string, prediction int, leaf int"
+
+
+def decision_tree(spark: SparkSession, root: str) -> DataFrame:
+    """Four entropy trees grown best first under depth, leaf-count and
+    minimum-leaf caps; each window gets its class and the 0-based id of the
+    leaf it reaches, out of fold and on unlabelled windows."""
+    train = staged(C.with_subject_folds(C.training_rows(spark, root)), "tree-folds")
+    empty = _nothing_to_fit(spark, train, TREE_SCHEMA)
+    if empty is not None:
+        return empty
+    trees, cuts = TREES.grow(_indexed(train), _folds(train), TREE_VARIANTS, len(C.CLASSES))
+    return _tree_leaves(C.scoring_frame(train, C.test_rows(spark, root)), trees, cuts)
+
+
+def decision_tree_leaf_paths(spark: SparkSession, root: str) -> DataFrame:
+    """The leaf each window reaches in the four small trees fitted on all
+    training windows, with the conditions that lead there from the root."""
+    train = staged(C.training_rows(spark, root).withColumn("fold", F.lit(C.TEST_FOLD)), "tree-rows")
+    path = "array<struct<feature:int,threshold:double,above:boolean>>"
+    empty = _nothing_to_fit(spark, train, f"variant int, window_id long, leaf int, path {path}, "
+                                          "n_train long, prediction int")
+    if empty is not None:
+        return empty
+    trees, cuts = TREES.grow(_indexed(train), [], TREE_VARIANTS, len(C.CLASSES))
+    leaves = spark.createDataFrame(
+        [(v, leaf, conditions, n) for (v, _), tree in trees.items()
+         for leaf, conditions, n in TREES.leaf_paths(tree, cuts)],
+        f"variant int, leaf int, path {path}, n_train long")
+    reached = _tree_leaves(C.scoring_frame(train, C.test_rows(spark, root)), trees, cuts)
+    # One row per leaf: the variants' leaf caps bound the table.
+    return reached.join(F.broadcast(leaves), ["variant", "leaf"]).select(
+        "variant", "window_id", "leaf", "path", "n_train", "prediction")
