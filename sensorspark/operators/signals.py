@@ -36,16 +36,18 @@ def class_strides(base_stride: int, divisors: Sequence[int]) -> list[int]:
 
 
 def slide_windows(df: DataFrame, signal: str, label: str, size: int,
-                  strides: Sequence[int] | int) -> DataFrame:
+                  strides: Sequence[int] | int | Column) -> DataFrame:
     """Cut each record into windows of ``size`` samples.
 
     Starts are ``0, s, 2s, ...`` strictly below ``length - size`` (a window
     that would end on the last sample is not cut, and a record of at most
-    ``size`` samples gives none).  ``strides`` is one stride, or one per
-    class code ``0..K-1`` of ``label``.  Adds ``start`` and ``window``.
+    ``size`` samples gives none).  ``strides`` is one stride (a number or a
+    column), or one per class code ``0..K-1`` of ``label``.  Adds ``start`` and ``window``.
     """
     if isinstance(strides, int):
         stride = F.lit(strides)
+    elif isinstance(strides, Column):
+        stride = strides
     else:
         stride = F.element_at(F.array(*[F.lit(s) for s in strides]), F.col(label) + 1)
     n = F.size(signal)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from sensorspark.functions import labels as L
 from sensorspark.operators import signals as G
 from sensorspark.operators import splits
-from sensorspark.session import job_path, scratch_path
+from sensorspark.session import job_path, scratch_path, staged
 from sensorspark.sources import records as R
 from sensorspark.sources.tables import read_table
 
@@ -21,6 +21,11 @@ BASE_STRIDE = 500
 # N, A for the clean binary set.
 FOUR_CLASS_DIVISORS = [1, 6, 2, 20]
 BINARY_DIVISORS = [1, 7]
+# Further training sets: class per rhythm code N, A, O, ~ (None leaves the
+# records out) and the stride of each class.
+PRESETS = {"clean": ([0, 1, None, None], [500, 71]),
+           "rest": ([0, 1, 0, 0], [500, 50]),
+           "validated": ([0, 1, 2, 3], [500, 83, 250, 25])}
 # Filters applied by ``filter_signal``: a first difference and a smoother.
 FILTER_BANK = [[1.0, 0.0, -1.0], [0.25, 0.5, 0.25]]
 # Attention weights of ``attention_pool``.
@@ -181,6 +186,35 @@ def prepare_signal_dataset(spark: SparkSession, root: str, out_dir: str | None =
     return stored.select("record_id", "split", "label", "start", "window")
 
 
+def signal_dataset_presets(spark: SparkSession, root: str, out_dir: str | None = None,
+                           seed: int = 42) -> DataFrame:
+    """Three further training sets: clean binary, atrial fibrillation against
+    the rest, and four classes with a validation part.
+
+    Records are split by id alone; the signals are read once for all sets.
+    Writes the windows by preset and split, and record and window counts."""
+    out_dir = out_dir or job_path(spark, "signal_presets", source=root)
+    records = staged(R.labelled_records(spark, root, listed=True), "labelled-records")
+    parts = []
+    for name, (classes, strides) in PRESETS.items():
+        label = F.element_at(F.array(*[F.lit(c).cast("int") for c in classes]), F.col("code") + 1)
+        ids = records.select("record_id", label.alias("label")).where("label is not null")
+        ids = (splits.three_way_split(ids, "record_id", 0.2, 0.5, seed) if name == "validated" else
+               splits.holdout_split(ids, "record_id", 0.1, seed, held="test", rest="train"))
+        stride = F.element_at(F.array(*[F.lit(s) for s in strides]), F.col("label") + 1)
+        parts.append(ids.select("record_id", F.lit(name).alias("preset"), "split", "label", stride.alias("stride")))
+    chosen = parts[0].unionByName(parts[1]).unionByName(parts[2])
+    w = G.slide_windows(G.zscore(records, "signal").select("record_id", "signal").join(chosen, "record_id"),
+                        "signal", "label", WINDOW_SIZE, F.col("stride"))
+    out = w.select("preset", "record_id", "split", "label", "start", "window")
+    out.write.mode("overwrite").partitionBy("preset", "split").parquet(out_dir + "/windows")
+    stored = spark.read.schema(out.schema).parquet(out_dir + "/windows").select(out.columns)
+    (stored.groupBy("preset", "split", "label", "record_id").count().groupBy("preset", "split", "label")
+     .agg(F.count("*").alias("n_records"), F.sum("count").alias("n_windows"))
+     .write.mode("overwrite").parquet(out_dir + "/counts"))
+    return stored
+
+
 def sharded_signal_dataset(spark: SparkSession, root: str, out_dir: str | None = None,
                            shards: int = 10, seed: int = 42) -> DataFrame:
     """Clean binary windows spread over client shards, each split 80/20;

@@ -7,7 +7,7 @@ module only gathers them by query name.
 
 from __future__ import annotations
 
-from sensorspark.plans import activity, ecg, outputs, readings, trainlog
+from sensorspark.plans import activity, drift, ecg, outputs, readings, trainlog
 
 ORACLES: dict[str, str] = {
     "binarize_label": activity.BINARIZE_LABEL_SQL,
@@ -37,4 +37,5 @@ ORACLES: dict[str, str] = {
     "sensor_windows": readings.SENSOR_WINDOWS_SQL,
     "gravity_angles": readings.GRAVITY_ANGLES_SQL,
     "window_statistics": readings.WINDOW_STATISTICS_SQL,
+    "feature_shift_report": drift.FEATURE_SHIFT_SQL,
 }

@@ -54,6 +54,7 @@ SCHEMAS: dict[str, T.StructType] = {
         ("logged_at", _TS)),
     "ecg_records": _schema(
         ("record_id", _S), ("recorded_at", _TS), ("signal", T.ArrayType(_D))),
+    "ecg_files": _schema(("path", _S), ("content", T.BinaryType())),
     "record_manifest": _schema(("record_id", _S)),
     "record_labels": _schema(
         ("record_id", _S), ("label", _S), ("version", _I), ("labeled_at", _TS)),

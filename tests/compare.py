@@ -25,16 +25,16 @@ def duck_rows(root: str, sql: str):
 
 def _norm(v):
     if isinstance(v, float):
-        return None if math.isnan(v) else round(v, 9)
+        return None if math.isnan(v) else v
     if isinstance(v, (list, tuple)):
-        return tuple(_norm(x) for x in v)
+        return tuple(round(x, 9) if isinstance(x, float) else x for x in map(_norm, v))
     if hasattr(v, "isoformat") and not isinstance(v, str):
         return v.isoformat()
     return v
 
 
 def _key(row):
-    return tuple((x is None, str(x)) for x in row)
+    return tuple((x is None, str(round(x, 9) if isinstance(x, float) else x)) for x in row)
 
 
 def assert_same(spark_df, root: str, sql: str, rel: float = 1e-9):

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from sensorspark.plans import activity, ecg, oracles, outputs, readings, trainlog
+from sensorspark.plans import activity, drift, ecg, oracles, outputs, readings, trainlog
 from tests.compare import assert_same
 
 QUERIES = {
@@ -35,6 +35,7 @@ QUERIES = {
     "sensor_windows": readings.sensor_windows,
     "gravity_angles": readings.gravity_angles,
     "window_statistics": readings.window_statistics,
+    "feature_shift_report": drift.feature_shift_report,
 }
 
 
