@@ -9,6 +9,7 @@ document throughout.
 from __future__ import annotations
 
 import re
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorspark.llm.words import HashFilter, text_bytes, window_hashes
+from sensorspark.llm.words import STEPS, HashFilter, mixed, text_bytes, window_sums
 from sensorspark.session import ship_package, staged
 from sensorspark.sources.tables import table_path
 
@@ -31,8 +32,11 @@ NUMBER = re.compile("(?:[$€£]|)[+-]?[0-9][0-9.,:/]*(?:%|°|[A-Za-z]{1,3})?$".
 EDGES, CLOSING = b"\"'`()[]{}<>.,;:!?*_|#&~-", b"\"'`)]*_"
 #: Flags in the low bits of a word's code.
 CAPITAL, ENDS, SLOT, FLAGS = 1, 2, 4, 7
-NAME_CODE, NUMBER_CODE, UNIT_CODE = (xxhash.xxh64_intdigest(k) & ~FLAGS for k in ("name", "number", "unit"))
-WINDOWS = "key long, id long, at int, size int, slots array<string>"
+NAME_CODE, NUMBER_CODE, UNIT_CODE = (xxhash.xxh64_intdigest(k) & ~FLAGS for k in (" name", " number", " unit"))
+#: What each word of a window is multiplied by in its sum.
+POWERS = np.array([pow(STEPS[0], WINDOW - 1 - j, 1 << 64) for j in range(WINDOW)], np.uint64)
+WINDOWS = "key long, id long, at int, level int, sizes array<int>, names int, slots array<string>"
+TYPES = (pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.list_(pa.int32()), pa.int32(), pa.list_(pa.string()))
 
 
 class _Codes(dict):
@@ -57,22 +61,56 @@ class _Codes(dict):
         return code
 
 
-def _template(words: list[bytes], codes: _Codes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Places of the words that count, their template hashes, and which are slots."""
+def _template(words: list[bytes], codes: _Codes) -> tuple[np.ndarray, ...]:
+    """Places of the words that count, their template hashes, which are slots, and which may be names.
+
+    A capitalised word that starts a sentence may be a name or an ordinary word.
+    """
     coded = np.fromiter(map(codes.__getitem__, words), np.uint64, len(words))
     places = np.flatnonzero(coded)
     coded = coded[places]
     flags = (coded & np.uint64(FLAGS)).astype(np.int64)
     begins = np.concatenate([[True], flags[:-1] & ENDS > 0])[:len(flags)]
-    name = (flags & CAPITAL > 0) & ~begins
-    return places, np.where(name, np.uint64(NAME_CODE), coded & ~np.uint64(FLAGS)), name | (flags & SLOT > 0)
+    capital = flags & CAPITAL > 0
+    name = capital & ~begins
+    return (places, np.where(name, np.uint64(NAME_CODE), coded & ~np.uint64(FLAGS)), name | (flags & SLOT > 0),
+            capital & begins)
+
+
+def _readings(template: np.ndarray, slots: np.ndarray, opening: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Start, hash and names of each reading of the windows that have enough plain words.
+
+    ``slots`` counts each window's placeholders.  Every word in ``opening`` is
+    read both as it is and as a name; the bits of ``names`` tell which were.
+    """
+    sums = window_sums(template, WINDOW)
+    at = np.flatnonzero(slots <= WINDOW - LEAST_PLAIN)
+    sums, taken, names = sums[at], slots[at], np.zeros(len(at), np.int64)
+    for j in range(WINDOW):
+        more = np.flatnonzero(opening[at + j] & (taken < WINDOW - LEAST_PLAIN))
+        if len(more):
+            start = at[more]
+            changed = sums[more] + (np.uint64(NAME_CODE) - template[start + j]) * POWERS[j]
+            at, sums = np.concatenate([at, start]), np.concatenate([sums, changed])
+            taken = np.concatenate([taken, taken[more] + 1])
+            names = np.concatenate([names, names[more] | 1 << j])
+    return at, mixed(sums), names
+
+
+def _per_window(marked: np.ndarray) -> np.ndarray:
+    """Number of marked words in each window."""
+    total = np.concatenate([[0], np.cumsum(marked)])
+    return total[WINDOW:] - total[:-WINDOW]
 
 
 def template_windows(texts: DataFrame, wanted: HashFilter | None = None) -> DataFrame:
     """Template windows of ``(id, text)`` rows, with the values in their slots.
 
-    ``size`` is the number of such windows in the text.  With ``wanted``, only
-    windows that may be in that set are returned.
+    ``slots`` has a place for each word, null for plain ones; the bits of
+    ``names`` mark the words at the start of a sentence that are read as names.
+    ``level`` is 0 for windows that keep enough plain words even if all such
+    words are names, else 1; ``sizes`` counts the text's windows up to each
+    level.  With ``wanted``, only windows that may be in that set are returned.
     """
     spark = texts.sparkSession
     ship_package(spark)
@@ -81,31 +119,70 @@ def template_windows(texts: DataFrame, wanted: HashFilter | None = None) -> Data
     def run(batches):
         codes = _Codes()
         for batch in batches:
-            keys, ids, ats, sizes, slots = [], [], [], [], []
+            rows = []
             for row_id, text in zip(batch.column(0).to_pylist(), text_bytes(batch.column(1))):
                 words = (text or b"").split()
-                places, template, slot = _template(words, codes)
-                hashes = window_hashes(template, WINDOW)
-                taken = np.concatenate([[0], np.cumsum(slot)])
-                plain = WINDOW - (taken[WINDOW:] - taken[:-WINDOW]) >= LEAST_PLAIN
-                size = int(plain.sum())
-                if shared.value is not None:
-                    plain &= shared.value.may_hold(hashes)
-                for at in np.flatnonzero(plain).tolist():
-                    keys.append(hashes[at])
-                    ids.append(row_id)
-                    ats.append(at)
-                    sizes.append(size)
-                    slots.append([words[places[i]].strip(EDGES).decode("utf-8", "replace").lower()
-                                  for i in range(at, at + WINDOW) if slot[i]])
+                places, template, slot, opening = _template(words, codes)
+                if len(places) < WINDOW:
+                    continue
+                slots = _per_window(slot)
+                at, hashes, names = _readings(template, slots, opening)
+                most = WINDOW - LEAST_PLAIN
+                level = np.where(slots + _per_window(opening) <= most, 0, 1)
+                sizes = [int((level == 0).sum()), int((slots <= most).sum())]
+                hits = np.arange(len(at)) if shared.value is None else np.flatnonzero(shared.value.may_hold(hashes))
+                for start, key, named in zip(at[hits].tolist(), hashes[hits].view(np.int64).tolist(),
+                                             names[hits].tolist()):
+                    values = [words[places[start + j]].strip(EDGES).decode("utf-8", "replace").lower()
+                              if slot[start + j] or named >> j & 1 else None for j in range(WINDOW)]
+                    rows.append((key, row_id, start, int(level[start]), sizes, named, values))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.array(keys, np.uint64).view(np.int64)), pa.array(ids, pa.int64()),
-                 pa.array(ats, pa.int32()), pa.array(sizes, pa.int32()),
-                 pa.array(slots, pa.list_(pa.string()))], ["key", "id", "at", "size", "slots"])
+                [pa.array(column, kind) for column, kind in zip(zip(*rows) if rows else [[]] * len(TYPES), TYPES)],
+                [field.split()[0] for field in WINDOWS.split(", ")])
 
     return texts.mapInArrow(run, WINDOWS)
 
 
+def _fitting(windows: list[dict]) -> tuple[list[dict], bool]:
+    """The windows of one line whose values agree, and whether any value differs from the item's.
+
+    A value of the item that stands for two values of the document breaks the
+    line.  Words that start a sentence may be no names at all, so where they
+    disagree only the windows that read them as such are left out.
+    """
+    sure: dict[str, set[str]] = {}
+    maybe: dict[str, dict[int, str]] = {}
+    pairs = [[(w["names"] >> j & 1, w["item_at"] + j, a, b)
+              for j, (a, b) in enumerate(zip(w["item_slots"], w["slots"])) if a is not None] for w in windows]
+    for named, at, a, b in chain.from_iterable(pairs):
+        if named:
+            maybe.setdefault(a, {})[at] = b
+        else:
+            sure.setdefault(a, set()).add(b)
+    if any(len(values) > 1 for values in sure.values()):
+        return [], False
+    chosen = {}
+    for value, found in maybe.items():
+        held = [found[at] for at in sorted(found)]
+        chosen[value] = min(sure[value]) if value in sure else value if value in held else max(held, key=held.count)
+    fit = [i for i, own in enumerate(pairs) if all(not named or chosen[a] == b for named, _, a, b in own)]
+    return [windows[i] for i in fit], any(a != b for i in fit for _, _, a, b in pairs[i])
+
+
+def _judge_lines(batches):
+    """Reduce each line to the places of the item that it holds."""
+    for batch in batches:
+        places, changed = [], []
+        for windows in batch.column("windows").to_pylist():
+            fit, differs = _fitting(windows)
+            places.append(sorted({(w["item_at"], w["level"]) for w in fit}))
+            changed.append(differs)
+        place = pa.struct([("at", pa.int32()), ("level", pa.int32())])
+        yield pa.RecordBatch.from_arrays(
+            [*batch.columns[:3], pa.array([[{"at": a, "level": v} for a, v in p] for p in places], pa.list_(place)),
+             pa.array(changed, pa.bool_())], ["doc_id", "item_id", "sizes", "places", "changed"])
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame, share: float = 0.8, passage: int = 20) -> DataFrame:
     """Documents that hold a benchmark item, verbatim or with other values.
 
@@ -113,6 +190,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, share: float = 0.8, passag
     template windows found in line and with consistent slots, ``n_windows``,
     and ``changed``, true when a value differs from the item's.  A pair counts
     when it reaches ``share``, or when ``passage`` words of the item are found.
+    Windows that hold too few plain words once the words at the start of a
+    sentence are names are left out of the share where that makes it larger,
+    as long as they are at most half of the item.
 
     Null, empty and very short texts (under five words) match nothing on
     either side.  Repeated benchmark rows count once; repeated documents give
@@ -124,24 +204,25 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, share: float = 0.8, passag
     found = template_windows(docs.select(F.col("doc_id").cast("long").alias("id"),
                                          F.col("text").cast("string")), HashFilter.of(items, "key"))
     # Spark sees the size of the written item table and broadcasts it if it is small.
-    lined = found.select("key", F.col("id").alias("doc_id"), "at", "slots").join(
-        items.select("key", F.col("id").alias("item_id"), F.col("at").alias("item_at"), "size",
+    lined = found.select("key", F.col("id").alias("doc_id"), "at", "slots", F.col("names").alias("doc_names")).join(
+        items.select("key", F.col("id").alias("item_id"), F.col("at").alias("item_at"), "level", "sizes", "names",
                      F.col("slots").alias("item_slots")), "key").select(
-        "doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("line"), "item_at", "size",
-        F.arrays_zip("item_slots", "slots").alias("values"))
-    line = ["doc_id", "item_id", "line"]
-    lined = lined.groupBy(*line).agg(
-        F.max("size").alias("size"), F.collect_set("item_at").alias("places"),
-        F.array_distinct(F.flatten(F.collect_set("values"))).alias("values"))
-    # A value of the item that stands for two values of the document breaks the line.
-    consistent = F.size(F.array_distinct(F.transform("values", lambda v: v["item_slots"]))) == F.size("values")
-    return (lined.where(consistent).groupBy("doc_id", "item_id").agg(
-        F.max("size").alias("size"),
-        F.size(F.array_distinct(F.flatten(F.collect_list("places")))).alias("n_windows"),
-        F.max(F.exists("values", lambda v: v["item_slots"] != v["slots"])).alias("changed"))
-        .where((F.col("n_windows") >= share * F.col("size")) | (F.col("n_windows") > passage - WINDOW))
-        .select("doc_id", "item_id", (F.least(F.col("n_windows") / F.col("size"), F.lit(1.0))).alias("share"),
-                "n_windows", "changed"))
+        "doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("line"), "sizes",
+        F.struct("item_at", "level", F.col("names").bitwiseOR(F.col("doc_names")).alias("names"),
+                 "item_slots", "slots").alias("window"))
+    lines = lined.groupBy("doc_id", "item_id", "line").agg(
+        F.max("sizes").alias("sizes"), F.collect_set("window").alias("windows")).drop("line").mapInArrow(
+        _judge_lines, "doc_id long, item_id long, sizes array<int>, "
+                      "places array<struct<at: int, level: int>>, changed boolean")
+    pairs = lines.where(F.size("places") > 0).groupBy("doc_id", "item_id").agg(
+        F.max("sizes").alias("sizes"), F.array_distinct(F.flatten(F.collect_list("places"))).alias("places"),
+        F.max("changed").alias("changed"))
+    firm, usable = F.col("sizes")[0], F.col("sizes")[1]
+    held = F.size(F.filter("places", lambda p: p["level"] == 0))
+    return (pairs.select("doc_id", "item_id", F.greatest(
+        F.size("places") / usable, F.when((firm > 0) & (2 * firm >= usable), held / firm)).alias("share"),
+        F.size("places").alias("n_windows"), "changed")
+        .where((F.col("share") >= share) | (F.col("n_windows") > passage - WINDOW)))
 
 
 def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:

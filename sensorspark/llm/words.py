@@ -27,8 +27,8 @@ class WordHashes(dict):
         return np.fromiter(map(self.__getitem__, words), np.uint64, len(words))
 
 
-def window_hashes(hashes: np.ndarray, width: int, step: int = STEPS[0]) -> np.ndarray:
-    """Hash of every run of ``width`` consecutive word hashes, by start."""
+def window_sums(hashes: np.ndarray, width: int, step: int = STEPS[0]) -> np.ndarray:
+    """Sum of every run of ``width`` word hashes, each times ``step`` to the number of words after it."""
     n = len(hashes) - width + 1
     if n <= 0:
         return np.empty(0, np.uint64)
@@ -37,6 +37,16 @@ def window_hashes(hashes: np.ndarray, width: int, step: int = STEPS[0]) -> np.nd
     for j in range(1, width):
         out *= factor
         out += hashes[j:j + n]
+    return out
+
+
+def window_hashes(hashes: np.ndarray, width: int, step: int = STEPS[0]) -> np.ndarray:
+    """Hash of every run of ``width`` consecutive word hashes, by start."""
+    return mixed(window_sums(hashes, width, step))
+
+
+def mixed(out: np.ndarray) -> np.ndarray:
+    """Spread window sums over all bits, in place."""
     out ^= out >> np.uint64(31)
     out *= np.uint64(0xD6E8FEB86659FD93)
     out ^= out >> np.uint64(32)

@@ -189,6 +189,19 @@ def test_leaks_with_other_values(spark, docs, nothing):
     assert decontaminate.find_leaks(held, bench.limit(0)).count() == 0
 
 
+def test_leaks_with_other_names_at_the_start_of_sentences(spark):
+    items = {1: "Alice has 12 apples. Tom gives her 5 more apples. How many apples does Alice have now?",
+             2: "Tom has 3 cats. Ann has 5 cats. Bob has 7 cats. How many cats are there?",
+             3: "The old mill stands by the river near the town. The miller sleeps late on most days of the week."}
+    texts = [(1, items[1].replace("Alice", "Maria").replace("Tom", "Bob")),
+             (2, "so " + items[2].replace("Tom", "Eve").replace("Ann", "Jim").replace("Bob", "Sue")),
+             (3, items[3].replace("The old", "An old")), (4, "Maria has 12 apples. Bob eats them all on the way.")]
+    got = rows(decontaminate.find_leaks(spark.createDataFrame(texts, "doc_id long, text string"),
+                                        spark.createDataFrame(list(items.items()), "item_id long, text string")))
+    assert {i: r.item_id for i, r in got.items()} == {1: 1, 2: 2, 3: 3}
+    assert got[1].changed and got[2].changed
+
+
 def test_rates_meet_the_targets(spark, nothing):
     rng = random.Random(4)
     marks = {0: "", 1: " ***", 2: " scum"}  # made up for the test
