@@ -202,6 +202,17 @@ def test_leaks_with_other_names_at_the_start_of_sentences(spark):
     assert got[1].changed and got[2].changed
 
 
+def test_copies_of_items_without_templates(spark):
+    items = {1: "WHICH OF THESE RIVERS IS THE LONGEST ONE", 2: "Ann Bob Cid Dee 14 15 Eve Flo",
+             3: "12 + 5 = 17 and 3 + 4 = 7", 4: "Name the capital.", 5: "", 6: "..."}
+    texts = [(i, f"some words before {t} some words after") for i, t in items.items()]
+    texts += [(7, "which of these rivers is the longest one"), (8, "the capital"), (9, "name the capital"), (10, None)]
+    got = decontaminate.find_leaks(spark.createDataFrame(texts, "doc_id long, text string"),
+                                   spark.createDataFrame(list(items.items()), "item_id long, text string"))
+    assert sorted((r.doc_id, r.item_id, r.changed) for r in got.collect()) == [
+        (1, 1, False), (2, 2, False), (3, 3, False), (4, 4, False), (7, 1, False), (9, 4, False)]
+
+
 def test_rates_meet_the_targets(spark, nothing):
     rng = random.Random(4)
     marks = {0: "", 1: " ***", 2: " scum"}  # made up for the test
