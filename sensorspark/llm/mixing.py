@@ -8,6 +8,7 @@ of every domain meet their targets.
 
 from __future__ import annotations
 
+import json
 from math import log
 
 import numpy as np
@@ -35,13 +36,14 @@ def _features(text: Column) -> Column:
     return F.array_distinct(F.concat(F.split(text, BETWEEN), F.split(text, NO_SYMBOL)))
 
 
-def fit_domains(docs: DataFrame, labels: DataFrame, domains: list[str], rows: int = 20_000,
-                features: int = 200) -> tuple[dict[str, list[float]], list[float]]:
+def fit_domains(docs: DataFrame, labels: DataFrame, domains: list[str],
+                rows: int = 20_000) -> tuple[dict[str, list[float]], list[float]]:
     """Log odds of each feature in each domain, and each domain's score without any.
 
     ``labels`` holds ``(doc_id, domain)``.  About ``rows`` labelled documents
-    are read.  The ``features`` that mark a domain most clearly are kept: those
-    at least twice as common there as overall.  The rest would only add noise.
+    are read, and each distinct text counts once, in its most frequent domain.
+    Features that clearly mark a domain are kept: those at least twice as
+    common there as overall.  The rest would only add noise.
     """
     labels = labels.where(F.col("domain").isin(domains)).dropDuplicates(["doc_id"])
     total = labels.count()
@@ -49,7 +51,8 @@ def fit_domains(docs: DataFrame, labels: DataFrame, domains: list[str], rows: in
         labels = labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < int(rows / total * (1 << 20)))
     labels = staged(labels.select("doc_id", "domain"), "domain-labels")
     found = docs.select("doc_id", "text").join(F.broadcast(labels), "doc_id")  # about `rows` small rows
-    sizes = {r["domain"]: r["count"] for r in labels.groupBy("domain").count().collect()}
+    found = staged(found.groupBy("text").agg(F.mode("domain", True).alias("domain")), "labelled-texts")
+    sizes = {r["domain"]: r["count"] for r in found.groupBy("domain").count().collect()}
     size = [sizes.get(d, 0) for d in domains]
     everything = max(1, sum(size))
     counts = [F.count_if(F.col("domain") == d).alias(f"n{i}") for i, d in enumerate(domains)]
@@ -59,7 +62,7 @@ def fit_domains(docs: DataFrame, labels: DataFrame, domains: list[str], rows: in
     surprise = sum((F.col(f"n{i}") - e) ** 2 / (e + 1) for i, e in enumerate(expected))
     best = (found.select("domain", F.explode_outer(_features(F.col("text"))).alias("feature"))
             .where("feature != ''").groupBy("feature").agg(*counts).withColumn("surprise", surprise)
-            .where((F.col("surprise") > 30) & (lift >= 2)).orderBy(F.desc("surprise"), "feature").limit(features).collect())
+            .where((F.col("surprise") > 30) & (lift >= 2)).orderBy(F.desc("surprise"), "feature").collect())
     scores = [log((s + 1) / (everything + len(domains))) for s in size]
     evidence = {}
     for row in best:
@@ -71,9 +74,9 @@ def fit_domains(docs: DataFrame, labels: DataFrame, domains: list[str], rows: in
 
 def domain_posteriors(docs: DataFrame, evidence: dict[str, list[float]], prior: list[float]) -> DataFrame:
     """``doc_id``, ``tokens`` and ``p``, the share of each domain, for each document."""
-    known = docs.sparkSession.range(1).select(F.explode(F.map_from_arrays(
-        F.array(*map(F.lit, evidence)), F.array(*[F.array(*map(F.lit, e)) for e in evidence.values()])))
-        if evidence else F.explode(F.expr("map('', array(0D))"))).toDF("feature", "weights")
+    # One literal, however many features there are.
+    known = docs.sparkSession.range(1).select(F.explode(F.from_json(
+        F.lit(json.dumps(evidence)), "map<string, array<double>>"))).toDF("feature", "weights")
     words = docs.select("doc_id", _features(F.col("text")).alias("features"),
                         (F.length(F.coalesce(F.col("text").cast("string"), F.lit(""))) > 0).alias("filled"),
                         F.size(F.split(F.trim(F.coalesce(F.col("text").cast("string"), F.lit(""))),

@@ -11,6 +11,7 @@ import zlib
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from sensorspark.llm import (decontaminate, language, licenses, mixing, pii, repeats, simhash, tokens,
                              toolcalls, topk)
@@ -234,6 +235,21 @@ def test_rates_meet_the_targets(spark, nothing):
     assert (mixing.mixing_rates(docs, known.limit(0)).toPandas().rate >= 0).all()
 
 
+def test_copies_do_not_push_out_rarer_marks(spark):
+    rng = random.Random(6)
+    # Texts and marks made up for the test.
+    copied = " ".join(f"copy{chr(97 + i // 26)}{chr(97 + i % 26)}" for i in range(300))
+    table = [(i, prose(rng, 30) + (" scum" if i % 10 == 0 else "")) for i in range(1000)]
+    labels = [(i, 1, int(i % 10 == 0)) for i in range(1000)]
+    table += [(i, copied) for i in range(1000, 1200)]
+    labels += [(i, 1, 1) for i in range(1000, 1200)]
+    evidence, _ = mixing.fit_domains(
+        spark.createDataFrame(table, "doc_id long, text string"),
+        spark.createDataFrame(labels, "doc_id long, quality int, toxic int").select(
+            "doc_id", mixing.label_domain(F.col("quality"), F.col("toxic")).alias("domain")), list(mixing.TARGETS))
+    assert "scum" in evidence and "copyaa" not in evidence
+
+
 def test_patterns_match_plain_expressions():
     plain = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
              "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", "card": r"[0-9]([\x20-]?[0-9])+",
