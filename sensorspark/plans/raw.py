@@ -3,7 +3,7 @@
 Composes the sensor operators: deduplicated samples, segment labels,
 complete 128-sample windows, time-domain statistics, spectrum, Burg
 coefficients and gravity angles, assembled into one feature vector per
-window in a fixed order; then a classifier trained on labelled sessions
+window in a fixed order; then a classifier trained on labelled windows
 predicts the rest.
 """
 
@@ -75,19 +75,17 @@ def feature_extraction_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def raw_to_prediction(spark: SparkSession, root: str, folds: int = 5) -> DataFrame:
-    """Train linear discriminant analysis on windows of labelled sessions
-    (capped codes) and predict the windows of sessions without labels;
+    """Train linear discriminant analysis on labelled windows (capped codes)
+    and predict every complete window without a label, whatever its session;
     labelled windows are scored out of fold over session folds."""
     from sensorspark.operators import splits
 
     feats = window_features(spark, root).persist()
     usable = feats.where(complete(F.col("features")))
-    labelled_sessions = feats.where(F.col("activity").isNotNull()).select("session_id").distinct()
-    train = (usable.join(labelled_sessions, "session_id", "left_semi")
-             .where(F.col("activity").isNotNull())
+    train = (usable.where(F.col("activity").isNotNull())
              .withColumn("label", L.cap("activity")).where(F.col("label").isNotNull()))
     train = splits.group_folds(train, "session_id", k=folds).persist()
-    test = usable.join(labelled_sessions, "session_id", "left_anti")
+    test = usable.where(F.col("activity").isNull())
     mom = grouped_moments(train, ["fold", "label"], full=True)
     models = GEN.fold_models(mom, "linear_discriminant")
     # One long key per window for the scoring pass (window numbers stay
