@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -58,6 +61,40 @@ def text_bytes(column: pa.Array) -> list[bytes | None]:
     return column.cast(pa.binary()).to_pylist()
 
 
+class Remembered(dict):
+    """Values by text, computed once while there is room.
+
+    The room is counted in bytes, so long texts cannot fill a worker's memory;
+    when it is used up, the memory starts anew.
+    """
+
+    def __init__(self, compute: Callable[[str], object], size: int = 32 << 20):
+        self.compute, self.size, self.room = compute, size, size
+
+    def __missing__(self, text: str) -> object:
+        value = self.compute(text)
+        need = 4 * len(text) + 200  # what text, value and entry take at most, save for long values
+        if need > self.room:
+            self.clear()
+            self.room = self.size
+        if need <= self.room:
+            self.room -= need
+            self[text] = value
+        return value
+
+
+def text_slices(batch: pa.RecordBatch, column: int, size: int = 8 << 20) -> Iterator[pa.RecordBatch]:
+    """Parts of a batch with about ``size`` bytes of text each, so that memory does not follow its rows."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
+                     .astype(np.int64))
+    start = 0
+    while start < len(batch):
+        begun = ends[start - 1] if start else 0
+        stop = max(start + 1, int(np.searchsorted(ends, begun + size, "right")))
+        yield batch.slice(start, stop - start)
+        start = stop
+
+
 class HashFilter:
     """A bitmap of fixed size that tells which hashes may be in a set.
 
