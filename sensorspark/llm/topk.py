@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from sensorspark.llm.vectors import best_places, matrix, whole_vectors
 from sensorspark.session import ship_package, staged
 from sensorspark.sources.tables import table_path
 
@@ -25,29 +26,6 @@ QUERY = "query_id long, v array<double>, pivot int, apart double, norm double"
 INDEX = "pivot int, low double, high double, ids array<long>, vectors binary"
 
 
-def whole_vectors(table: DataFrame, scale: int = 256) -> DataFrame:
-    """``(vec_id, v)`` with components ``floor(scale * x)``; unusable vectors are left out."""
-    usable = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x)
-                      & (F.abs(x) < float("inf")))
-    return (table.where(F.col("embedding").isNotNull()).where(usable)
-            .select(F.col("vec_id").cast("long"), F.transform(
-                "embedding", lambda x: F.floor(x.cast("double") * scale).cast("double")).alias("v")))
-
-
-def _matrix(column: pa.Array) -> np.ndarray:
-    return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
-
-
-def _top(scores: np.ndarray, ids: np.ndarray, k: int) -> np.ndarray:
-    """Places of the ``k`` best scores, ties to smaller ids."""
-    if len(scores) > k:
-        least = np.partition(scores, len(scores) - k)[len(scores) - k]
-        places = np.flatnonzero(scores >= least)
-    else:
-        places = np.arange(len(scores))
-    return places[np.lexsort((ids[places], -scores[places]))[:k]]
-
-
 def top_matches(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` highest inner products of each query with the other ``vectors``.
 
@@ -55,7 +33,9 @@ def top_matches(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame
     ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``; ties go to the smaller
     ``vec_id``.  Rows with the query's own id are no candidates.  Queries meet
     vectors of their own length only.  Fewer candidates give fewer rows.
-    Products must stay below 2 ** 53.  Pivots are a seeded sample; they decide
+    Rows that repeat a ``vec_id`` count as one with its best score, and a repeated
+    query is searched for once, with its smallest vector.  An empty table gives
+    no rows.  Products must stay below 2 ** 53.  Pivots are a seeded sample; they decide
     how much is skipped, never the result.
     """
     lengths = [r[0] for r in vectors.select(F.size("v").alias("n")).distinct().collect()]
@@ -75,7 +55,7 @@ def _top_matches(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     norm = F.aggregate("v", F.lit(0.0), lambda a, x: a + x * x)
     longest = vectors.select(F.max(norm)).first()[0] or 0.0
     sample = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(PIVOTS).select("v").toArrow()
-    pivots = _matrix(sample["v"].combine_chunks())
+    pivots = matrix(sample["v"].combine_chunks())
     pivot_norms = (pivots ** 2).sum(1)
     pivots = np.column_stack([pivots, np.sqrt(np.maximum(0, longest - pivot_norms))])
 
@@ -86,7 +66,7 @@ def _top_matches(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
 
     def keyed(batches):
         for batch in batches:
-            values = _matrix(batch.column(1))
+            values = matrix(batch.column(1))
             apart = distances(values, np.sqrt(np.maximum(0, longest - (values ** 2).sum(1))))
             pivot = apart.argmin(1)
             yield pa.RecordBatch.from_arrays(
@@ -104,7 +84,7 @@ def _top_matches(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
                         [pa.array(pivot[i:i + 1], pa.int32()), pa.array(apart[i:i + 1]),
                          pa.array(apart[j - 1:j]),
                          pa.array([batch.column(0)[i:j].to_pylist()], pa.list_(pa.int64())),
-                         pa.array([_matrix(batch.column(1)[i:j]).tobytes()], pa.binary())],
+                         pa.array([matrix(batch.column(1)[i:j]).tobytes()], pa.binary())],
                         ["pivot", "low", "high", "ids", "vectors"])
 
     index = (vectors.select("vec_id", "v").mapInArrow(keyed, "vec_id long, v array<double>, pivot int, apart double")
@@ -113,7 +93,7 @@ def _top_matches(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
 
     def placed(batches):
         for batch in batches:
-            values = _matrix(batch.column(1))
+            values = matrix(batch.column(1))
             apart = distances(values, np.zeros(len(values)))
             n = len(pivots)
             yield pa.RecordBatch.from_arrays(
@@ -121,7 +101,7 @@ def _top_matches(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
                  pa.array(np.tile(np.arange(n, dtype=np.int32), len(values))), pa.array(apart.ravel()),
                  pa.array(np.repeat((values ** 2).sum(1), n))], ["query_id", "pivot", "apart", "norm"])
 
-    queries = queries.select(F.col("vec_id").alias("query_id"), "v")
+    queries = queries.groupBy(F.col("vec_id").alias("query_id")).agg(F.min("v").alias("v"))
     to_pivots = queries.mapInArrow(placed, "query_id long, pivot int, apart double, norm double")
     rings = index.select("annulus", "pivot", "low", "high")
     gap = F.greatest(F.col("low") - F.col("apart"), F.col("apart") - F.col("high"), F.lit(0.0))
@@ -138,11 +118,12 @@ def _top_matches(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
                 for i in range(len(batch)):
                     query_ids, qs, ids = (batch.column(c)[i].values for c in (0, 1, 2))
                     ids = ids.to_numpy()
+                    repeated = len(np.unique(ids)) < len(ids)
                     held = np.frombuffer(batch.column(3)[i].as_buffer(), np.float64).reshape(len(ids), -1)
                     rows = []
-                    for query_id, scores in zip(query_ids.to_pylist(), _matrix(qs) @ held.T):
+                    for query_id, scores in zip(query_ids.to_pylist(), matrix(qs) @ held.T):
                         own = ids != query_id
-                        best = _top(scores[own], ids[own], k)
+                        best = best_places(scores[own], ids[own], k, repeated)
                         rows.append((np.full(len(best), query_id), ids[own][best],
                                      scores[own][best].astype(np.int64)))
                     yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*rows)],
@@ -154,6 +135,7 @@ def _top_matches(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     ranked = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
 
     def best(scores: DataFrame) -> DataFrame:
+        scores = scores.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
         return scores.withColumn("rank", F.row_number().over(ranked)).where(F.col("rank") <= k)
 
     nearest = to_pivots.groupBy("query_id").agg(F.min_by("pivot", "apart").alias("pivot"),

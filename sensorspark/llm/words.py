@@ -68,12 +68,12 @@ class Remembered(dict):
     when it is used up, the memory starts anew.
     """
 
-    def __init__(self, compute: Callable[[str], object], size: int = 32 << 20):
+    def __init__(self, compute: Callable[[str], object], size: int = 96 << 20):
         self.compute, self.size, self.room = compute, size, size
 
     def __missing__(self, text: str) -> object:
         value = self.compute(text)
-        need = 4 * len(text) + 200  # what text, value and entry take at most, save for long values
+        need = 2 * len(text) + 150  # about what a text, a small value and their entry take
         if need > self.room:
             self.clear()
             self.room = self.size
