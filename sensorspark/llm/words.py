@@ -74,10 +74,10 @@ class Remembered(dict):
     def __missing__(self, text: str) -> object:
         value = self.compute(text)
         need = 2 * len(text) + 150  # about what a text, a small value and their entry take
-        if need > self.room:
-            self.clear()
-            self.room = self.size
-        if need <= self.room:
+        if need <= self.size:  # longer texts are computed each time
+            if need > self.room:
+                self.clear()
+                self.room = self.size
             self.room -= need
             self[text] = value
         return value
