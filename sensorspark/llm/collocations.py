@@ -29,6 +29,8 @@ from sensorspark.sources.tables import table_path
 DEPTH = 4
 #: Suffixes that a group should hold; a first word keeps to an eighth of them.
 GROUP_SUFFIXES = 1 << 21
+#: The bins that beginnings of suffixes are tallied in, as a power of two.
+START_BITS = 14
 #: Marks that end a piece of text.
 BREAKS = r"[.,;:!?\n\x0b\f\r]+"
 BLOCK = "lang string, words array<string>, counts array<long>, numbers binary"
@@ -134,15 +136,18 @@ def _start_hashes(columns: np.ndarray) -> list[np.ndarray]:
 def _crowded_starts(blocks: DataFrame, suffixes: _Suffixes, counts: DataFrame, most: int) -> list[HashFilter]:
     """For one word, two and so on: the beginnings that more than ``most`` suffixes share.
 
-    Each filter has a fixed size.  What passes by chance is only split further
-    than needed.
+    Beginnings are tallied in a fixed number of bins, so a task sends no more
+    than those.  What shares a bin with a crowded one is only split further than
+    needed.
     """
     found = counts.where(F.col("n") > most).select(_word_key(suffixes.salt).alias("hash"))
-    crowded: list[HashFilter] = []
-    while len(crowded) < DEPTH - 1 and not found.isEmpty():
-        crowded.append(HashFilter.of(found, "hash"))
+    if found.isEmpty():
+        return []
+    crowded = [HashFilter.of(found, "hash")]
+    while len(crowded) < DEPTH - 1:
 
         def tally(batches, known=tuple(crowded)):
+            bins = np.zeros(1 << START_BITS)
             for batch in batches:
                 for row in batch.to_pylist():
                     columns, n = suffixes.read(row["lang"], row["words"], row["numbers"])
@@ -150,14 +155,16 @@ def _crowded_starts(blocks: DataFrame, suffixes: _Suffixes, counts: DataFrame, m
                     for depth, of in enumerate(known):
                         inside = of.may_hold(starts[depth])
                         starts, n = [s[inside] for s in starts], n[inside]
-                    hashes, at = np.unique(starts[len(known)], return_inverse=True)
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(hashes.view(np.int64)), pa.array(np.bincount(at, n, len(hashes)).astype(np.int64))],
-                        ["hash", "n"])
-
-        if len(crowded) < DEPTH - 1:
-            found = staged(blocks.select("lang", "words", "numbers").mapInArrow(tally, "hash long, n long")
-                           .groupBy("hash").agg(F.sum("n").alias("n")).where(F.col("n") > most), "crowded-starts")
+                    at = starts[len(known)] & np.uint64(len(bins) - 1)
+                    bins += np.bincount(at.astype(np.int64), n, len(bins))
+            full = np.flatnonzero(bins)
+            yield pa.RecordBatch.from_arrays([pa.array(full), pa.array(bins[full].astype(np.int64))], ["hash", "n"])
+
+        found = staged(blocks.select("lang", "words", "numbers").mapInArrow(tally, "hash long, n long")
+                       .groupBy("hash").agg(F.sum("n").alias("n")).where(F.col("n") > most), "crowded-starts")
+        if found.isEmpty():
+            break
+        crowded.append(HashFilter.of(found, "hash", START_BITS))
     return crowded
 
 
