@@ -10,12 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from sensorspark.llm.words import text_slices
 from sensorspark.session import ship_package
 from sensorspark.sources.tables import table_path
 
 UNKNOWN = "und"
 LONGEST_GRAM = 4
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 200_000
 
 
 def _grams(word: str, size: int) -> list[str]:
@@ -127,19 +128,19 @@ class _Scorer:
         return out
 
 
-def fit_languages(labelled: DataFrame, rows: int = 20_000, words: int = 50_000) -> LanguageModel:
-    """Learn from ``(text, lang)`` rows.
+def fit_languages(labelled: DataFrame, rows: int = 1000) -> LanguageModel:
+    """Learn from ``(text, lang)`` rows: every word of about ``rows`` texts of each language.
 
-    About ``rows`` of them are read (a seeded sample), and the ``words`` most
-    frequent pairs of language and word make up the model.  Rows without a
-    text or language are left out.
+    A hash of the text chooses them, so the model does not depend on how the
+    table is stored; copies count once, and a language with fewer texts gives
+    all it has.  Rows without a text or language are left out.
     """
     labelled = labelled.select("text", "lang").where("text is not null and lang is not null")
-    total = labelled.count()
-    sample = labelled.sample(fraction=min(1.0, rows / total), seed=1) if total > rows else labelled
+    place = F.xxhash64("text").bitwiseAND((1 << 31) - 1) / (1 << 31)
+    sample = (labelled.join(F.broadcast(labelled.groupBy("lang").count()), "lang")  # a row for each language
+              .where(place * F.col("count") < rows).dropDuplicates(["lang", "text"]))
     counts = (sample.select("lang", F.explode(F.split(F.lower("text"), r"[^\p{L}]+")).alias("word"))
-              .where("word != ''").groupBy("lang", "word").count()
-              .orderBy(F.desc("count"), "lang", "word").limit(words).toArrow())
+              .where("word != ''").groupBy("lang", "word").count().orderBy("lang", "word").toArrow())
     found = list(zip(*(counts[name].to_pylist() for name in ("lang", "word", "count"))))
     return LanguageModel(sorted({language for language, _, _ in found}), found)
 
@@ -162,8 +163,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, keep: Sequence[str
     def run(batches):
         scorer = _Scorer(shared.value)
         for batch in batches:
-            texts = batch.column(1).to_pylist()
-            found = [f for i in range(0, len(texts), 256) for f in scorer.predict(texts[i:i + 256])]
+            found = [f for part in text_slices(batch, 1, 1 << 20) for f in scorer.predict(part.column(1).to_pylist())]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array([f[0] for f in found], pa.string()),
                  pa.array([f[1] for f in found], pa.float64()), *batch.columns[2:]],

@@ -77,8 +77,9 @@ def scan_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES,
 
     words = docs.select("doc_id", F.array_remove(F.split(
         F.coalesce(F.col("text").cast("string"), F.lit("")), BETWEEN), "").alias("words"))
-    # The outer form keeps Spark from splitting the text once more to test for emptiness.
-    placed = words.select("doc_id", "words", F.posexplode_outer("words").alias("at", "word"))
+    # An empty word before the others stands for the text itself, also if it holds none.
+    placed = words.select("doc_id", "words", F.posexplode(F.concat(F.array(F.lit("")), "words")).alias("at", "word"))
+    placed = placed.withColumn("at", F.col("at") - 1)
     found = (placed.where(F.lower("word").isin(known)).groupBy(_lowered(F.col("word")).alias("word"))
              .count().collect())  # at most one row per word of the templates
     often = {r["word"]: r["count"] for r in found}
@@ -92,22 +93,24 @@ def scan_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES,
                    "template": distinct, "phrase": words_,
                    "offset": words_.index(token) if exact else -1}
                   for token in distinct[:len(distinct) - needed + 1]]
-    first = F.col("at").isNull() | (F.col("at") == 0)
+    text_itself = F.col("at") < 0
     probes = sorted({row["token"] for row in index})
-    # One row for each text, and one for each word that may begin a match.
-    rows = (placed.where(first | F.lower("word").isin(probes))
-            .select("doc_id", "words", "at", _lowered(F.col("word")).alias("token"),
-                    F.when(first, F.size("words")).alias("n_words"))
+    block = F.floor(F.col("at") / STRIDE).cast("int")
+    begin = F.greatest(block - 1, F.lit(0)) * STRIDE
+    # One row for each text, and one for each word that may begin a match, with the words around it.
+    rows = (placed.where(text_itself | F.lower("word").isin(probes))
+            .select("doc_id", "at", _lowered(F.col("word")).alias("token"), begin.alias("begin"),
+                    F.slice("words", begin + 1, 3 * STRIDE).alias("near"),
+                    F.when(text_itself, F.size("words")).alias("n_words"))
             .join(F.broadcast(_inline(spark, index)), "token", "left"))
     start = F.col("at") - F.col("offset")
-    block = F.floor(F.col("at") / STRIDE).cast("int")
     blocks = F.when(F.col("label").isNull(), F.array(F.lit(0))).when(
         F.col("exact"), F.array(F.floor(start / STRIDE).cast("int"))).otherwise(
         F.when(block > 0, F.array(block - 1, block)).otherwise(F.array(block)))
     rows = rows.withColumn("block", F.explode(blocks))
 
-    def lowered_slice(begin: Column, length: Column | int) -> Column:
-        return F.transform(F.slice("words", begin + 1, length), _lowered)
+    def lowered_slice(first: Column, length: Column | int) -> Column:
+        return F.transform(F.slice("near", first - F.col("begin") + 1, length), _lowered)
 
     inside = F.col("label").isNotNull() & (F.col("block") >= 0)
     rows = rows.withColumn("held", F.when(inside, F.array_intersect(  # rarest first, as `order` is
@@ -119,7 +122,7 @@ def scan_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES,
                & (F.least(left_in_block, left_in_template) >= F.col("needed"))
                & (F.element_at(shared, 1) == F.col("token")) & (F.size(shared) >= F.col("needed")))
     stands = F.col("exact") & (start >= 0) & (
-        lowered_slice(F.greatest(start, F.lit(0)), F.size("phrase")) == F.col("phrase"))
+        lowered_slice(F.greatest(start, F.col("begin")), F.size("phrase")) == F.col("phrase"))
     rows = rows.select(
         "doc_id", "n_words", "label", start.alias("start"),
         F.coalesce(matches & stands, F.lit(False)).alias("base"),

@@ -29,8 +29,8 @@ from sensorspark.sources.tables import table_path
 BLOCK_IDS = 1 << 20
 #: Texts that are encoded together.
 BATCH_TEXTS = 1024
-#: Pieces of text whose ids a task remembers before it starts anew.
-REMEMBERED_PIECES = 1_000_000
+#: Bytes of the pieces of text whose ids a task remembers before it starts anew.
+REMEMBERED_BYTES = 160 << 20
 BLOCK = ("shard int, block int, first long, bits int, doc_ids array<long>, ends array<long>, "
          "packed binary")
 #: Texts are cut into words at single spaces, which byte-level vocabularies
@@ -78,9 +78,14 @@ class Encoder:
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.tokenizer.model._resize_cache(0)  # `known` serves repeats; a second memory only costs
-        self.known: dict[str, bytes] = {}
+        self.forget()
         self.line_end = self.tokenizer.encode("\n", add_special_tokens=False).ids
 
+    def forget(self) -> None:
+        """Give back the memory of pieces, which would otherwise outlive a task."""
+        self.known: dict[str, bytes] = {}
+        self.room = REMEMBERED_BYTES
+
     def _encode_pieces(self, pieces: list[str]) -> list[bytes]:
         """Ids of each piece.  Single words share one call, a line each."""
         words = [piece for piece in pieces if WORD.fullmatch(piece)]
@@ -113,11 +118,13 @@ class Encoder:
         coded = plain.flatten().dictionary_encode()
         distinct = coded.dictionary.to_pylist()
         new = [piece for piece in distinct if piece not in self.known]
-        if len(self.known) + len(new) > REMEMBERED_PIECES:
-            self.known.clear()
+        if new and self.room < 0:
+            self.forget()
             new = distinct
         if new:
-            self.known.update(zip(new, self._encode_pieces(new)))
+            ids = self._encode_pieces(new)
+            self.known.update(zip(new, ids))
+            self.room -= sum(map(len, new)) + sum(map(len, ids)) + 180 * len(new)  # with their entries
         found = list(map(self.known.__getitem__, distinct))
         size = np.fromiter(map(len, found), np.int64, len(found)) // 4
         ids, begin = np.frombuffer(b"".join(found), "<u4"), np.cumsum(size) - size
@@ -173,6 +180,7 @@ def write_token_blocks(docs: DataFrame, path: str, tokenizer_file: str, end_id:
                         ids, ends, held, size = [], [], [], 0
         if ids:
             yield close()
+        codec.forget()
 
     spark = docs.sparkSession
     ship_package(spark)
