@@ -128,7 +128,7 @@ class _Scorer:
         return out
 
 
-def fit_languages(labelled: DataFrame, rows: int = 1000) -> LanguageModel:
+def fit_languages(labelled: DataFrame, rows: int = 200) -> LanguageModel:
     """Learn from ``(text, lang)`` rows: every word of about ``rows`` texts of each language.
 
     A hash of the text chooses them, so the model does not depend on how the
