@@ -214,75 +214,3 @@ def burg_udf(order: int):
             out.append(None if c is None else c.tolist())
         return pd.Series(out, dtype=object)
     return _burg
-
-
-# -- filtering in bounded chunks ---------------------------------------------
-
-CHUNK = 4096
-
-
-def lowpass_taps(cutoff_hz: float, rate_hz: float, taps: int) -> np.ndarray:
-    """Windowed-sinc (Hamming) low-pass FIR with unit gain at 0 Hz."""
-    n = np.arange(taps) - (taps - 1) / 2.0
-    h = np.sinc(2.0 * cutoff_hz / rate_hz * n) * np.hamming(taps)
-    return h / h.sum()
-
-
-def centered_filter(x: np.ndarray, taps: np.ndarray) -> np.ndarray:
-    """Zero-phase FIR output of the same length as ``x``, for any length.
-
-    Near the ends the taps that hit samples are weighted up to unit gain, so
-    a constant signal stays constant.
-    """
-    start = (len(taps) - 1) // 2
-    gain = np.convolve(np.ones(len(x)), taps, mode="full")[start:start + len(x)]
-    return np.convolve(x, taps, mode="full")[start:start + len(x)] / gain
-
-
-def median3(x: np.ndarray) -> np.ndarray:
-    """Running median of three samples (ends kept)."""
-    if len(x) < 3:
-        return x.copy()
-    y = x.copy()
-    y[1:-1] = np.median(np.stack([x[:-2], x[1:-1], x[2:]]), axis=0)
-    return y
-
-
-def filter_chunks(smp: DataFrame, noise_taps: np.ndarray, gravity_taps: np.ndarray,
-                  chunk: int = CHUNK) -> DataFrame:
-    """Median-filter and low-pass every channel, and split acceleration into
-    gravity and body parts, per session in chunks of ``chunk`` samples.
-
-    Each chunk also receives the neighbouring ``halo`` samples on both
-    sides (the reach of the median and both filters in cascade), so the
-    zero-phase filters see the same context as a whole-session pass while
-    every group stays bounded.  Nulls
-    are filled by linear interpolation along ``seq`` before filtering.
-    """
-    halo = 1 + (len(noise_taps) - 1) // 2 + (len(gravity_taps) - 1) // 2
-    if halo >= chunk:
-        raise ValueError(f"chunk of {chunk} samples is shorter than the filter reach {halo}")
-    c = F.floor(F.col("seq") / chunk).cast("long")
-    off = F.col("seq") - c * chunk
-    targets = F.filter(F.array(c, F.when(off < halo, c - 1), F.when(off >= chunk - halo, c + 1)),
-                       lambda x: x.isNotNull() & (x >= 0))
-    sent = smp.select("session_id", "seq", *SENSOR_CHANNELS, F.explode(targets).alias("chunk"))
-    out_cols = ["body_acc_x", "body_acc_y", "body_acc_z", "grav_acc_x", "grav_acc_y", "grav_acc_z",
-                "gyro_x", "gyro_y", "gyro_z"]
-    schema = "session_id long, seq long, " + ", ".join(f"{c} double" for c in out_cols)
-
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("seq")
-        own = (pdf["seq"] // chunk) == pdf["chunk"]
-        res = {"session_id": pdf["session_id"].to_numpy(), "seq": pdf["seq"].to_numpy()}
-        for ch in SENSOR_CHANNELS:
-            v = pdf[ch].interpolate(limit_direction="both").fillna(0.0).to_numpy(dtype=float)
-            v = centered_filter(median3(v), noise_taps)
-            if ch.startswith("acc"):
-                g = centered_filter(v, gravity_taps)
-                res["grav_" + ch], res["body_" + ch] = g, v - g
-            else:
-                res[ch] = v
-        return pd.DataFrame(res)[own.to_numpy()][["session_id", "seq", *out_cols]]
-
-    return sent.groupBy("session_id", "chunk").applyInPandas(run, schema)

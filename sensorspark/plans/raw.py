@@ -1,10 +1,7 @@
 """From raw readings to window features and predictions.
 
-Composes the sensor operators: deduplicated samples, segment labels,
-complete 128-sample windows, time-domain statistics, spectrum, Burg
-coefficients and gravity angles, assembled into one feature vector per
-window in a fixed order; then a classifier trained on labelled windows
-predicts the rest.
+Samples are deduplicated, filtered and cut into windows of 561 features;
+a classifier trained on the windows that segments label predicts the rest.
 """
 
 from __future__ import annotations
@@ -16,61 +13,34 @@ from sensorspark.functions import labels as L
 from sensorspark.models import common as C
 from sensorspark.models import generative as GEN
 from sensorspark.models.moments import grouped_moments
+from sensorspark.operators import motion as M
 from sensorspark.operators import sensors as S
-from sensorspark.plans.readings import AR_ORDER, BAND_WIDTH, N_BANDS
-from sensorspark.sources.tables import SENSOR_CHANNELS, complete, read_table
+from sensorspark.session import staged
+from sensorspark.sources.tables import complete, read_table
 
-STAT_NAMES = ["mean", "sd", "median", "mad", "min", "max", "energy", "iqr"]
+def raw_window_features(spark: SparkSession, root: str) -> DataFrame:
+    """The 561 features of every complete window of raw readings."""
+    return M.window_features(S.samples(read_table(spark, root, "readings")))
 
 
 def window_features(spark: SparkSession, root: str) -> DataFrame:
     """``(session_id, window_no, subject_id, activity, features)`` for every
-    complete window: per channel (acc_x .. gyro_z) eight statistics, peak
-    bin, mean frequency, eight band energies and four AR coefficients, then
-    four gravity angles.  ``activity`` is the most common segment label of
-    the window's samples (lowest code on ties), null when none is covered."""
-    smp = S.samples(read_table(spark, root, "readings")).persist()
-    wins = S.complete_windows(smp)
-    ch = S.array_stats(S.per_channel(wins), "vals")
-    clean = F.forall("vals", lambda x: x.isNotNull())
-    mags = F.when(clean, S.dft_magnitudes(F.when(clean, F.col("vals"))))
-    ch = ch.withColumn("m", mags).withColumn("coefs", S.burg_udf(AR_ORDER)(F.when(clean, F.col("vals"))))
-    total = F.aggregate("m", F.lit(0.0), lambda a, x: a + x)
-    weighted = F.aggregate(F.zip_with("m", F.sequence(F.lit(0), F.lit(63)), lambda x, f: x * f),
-                           F.lit(0.0), lambda a, x: a + x)
-    bands = [F.aggregate(F.slice("m", b * BAND_WIDTH + 1, BAND_WIDTH), F.lit(0.0),
-                         lambda a, x: a + x * x) for b in range(N_BANDS)]
-    per_channel = F.concat(
-        F.array(*[F.col(n) for n in STAT_NAMES]),
-        F.array((F.array_position("m", F.array_max("m")) - 1).cast("double"),
-                F.when(total > 0, weighted / total)),
-        F.when(F.col("m").isNull(), F.array_repeat(F.lit(None).cast("double"), N_BANDS))
-        .otherwise(F.array(*bands)),
-        F.coalesce("coefs", F.array_repeat(F.lit(None).cast("double"), AR_ORDER)))
-    ch = ch.select("session_id", "window_no", "subject_id",
-                   F.struct(F.array_position(F.array(*[F.lit(c) for c in SENSOR_CHANNELS]),
-                                             F.col("channel")).alias("k"),
-                            per_channel.alias("v")).alias("cv"))
-    grouped = ch.groupBy("session_id", "window_no").agg(
-        F.first("subject_id").alias("subject_id"),
-        F.flatten(F.transform(F.array_sort(F.collect_list("cv")), lambda s: s["v"])).alias("fx"))
-    from sensorspark.plans.readings import gravity_angles
-    angles = gravity_angles(spark, root)
-    lab = S.label_samples(smp, read_table(spark, root, "activity_segments"))
-    votes = (S.window_rows(lab.where(F.col("activity").isNotNull()))
-             .groupBy("session_id", "window_no", "activity").agg(F.count(F.lit(1)).alias("c"))
+    complete window.  ``activity`` is the most common segment label of the
+    window's samples (lowest code on ties), null when none is covered."""
+    smp = staged(S.samples(read_table(spark, root, "readings")), "samples")
+    labels = S.window_rows(S.label_samples(smp, read_table(spark, root, "activity_segments")))
+    votes = (labels.groupBy("session_id", "window_no", "activity")
+             .agg(F.count(F.lit(1)).alias("c"), F.min("subject_id").alias("subject_id"))
              .groupBy("session_id", "window_no")
-             .agg(F.max(F.struct("c", (-F.col("activity")).alias("na"))).alias("top"))
-             .select("session_id", "window_no", (-F.col("top.na")).alias("activity")))
-    out = (grouped.join(angles, ["session_id", "window_no"], "left")
-           .join(votes, ["session_id", "window_no"], "left"))
-    return out.select("session_id", "window_no", "subject_id", F.col("activity").cast("int"),
-                      F.concat("fx", F.array("angle_x", "angle_y", "angle_z", "angle_session"))
-                      .alias("features"))
+             .agg(F.min("subject_id").alias("subject_id"),
+                  F.max(F.when(F.col("activity").isNotNull(), F.struct("c", -F.col("activity")))).alias("top"))
+             .select("session_id", "window_no", "subject_id", (-F.col("top")["col2"]).cast("int").alias("activity")))
+    return (M.window_features(smp).join(votes, ["session_id", "window_no"])
+            .select("session_id", "window_no", "subject_id", "activity", "features"))
 
 
 def feature_extraction_job(spark: SparkSession, root: str) -> DataFrame:
-    """The window feature table built from raw readings and segments."""
+    """The labelled window feature table, from raw readings and segments."""
     return window_features(spark, root)
 
 
@@ -100,18 +70,7 @@ def raw_to_prediction(spark: SparkSession, root: str, folds: int = 5) -> DataFra
                          "scored", "prediction", "scores")
 
 
-# Noise low-pass at 20 Hz and gravity low-pass at 0.3 Hz for 50 Hz readings.
-NOISE_CUTOFF_HZ, NOISE_TAPS = 20.0, 31
-GRAVITY_CUTOFF_HZ, GRAVITY_TAPS = 0.3, 511
-
-
 def denoise_and_separate(spark: SparkSession, root: str) -> DataFrame:
     """Median filter and 20 Hz low-pass of every channel, then gravity and
-    body acceleration split by a 0.3 Hz low-pass, per sample.
-
-    The low-passes are zero-phase windowed-sinc FIR filters rather than
-    recursive Butterworth filters, so each session can be filtered in
-    bounded chunks with a halo instead of in one sequential pass."""
-    smp = S.samples(read_table(spark, root, "readings"))
-    return S.filter_chunks(smp, S.lowpass_taps(NOISE_CUTOFF_HZ, S.RATE_HZ, NOISE_TAPS),
-                           S.lowpass_taps(GRAVITY_CUTOFF_HZ, S.RATE_HZ, GRAVITY_TAPS))
+    body acceleration split by a 0.3 Hz low-pass, per sample."""
+    return M.filtered_samples(S.samples(read_table(spark, root, "readings")))

@@ -248,37 +248,12 @@ def test_burg_recovers_an_ar2_process():
     assert burg(np.ones(128), 4) is None
 
 
-def test_chunked_filters_match_one_pass(spark):
-    from sensorspark.operators import sensors as S
-
-    rng = np.random.default_rng(5)
-    n = 1500
-    rows = [(7, i, *rng.normal(size=6).tolist()) for i in range(n)]
-    smp = spark.createDataFrame(
-        rows, "session_id long, seq long, acc_x double, acc_y double, acc_z double, "
-              "gyro_x double, gyro_y double, gyro_z double")
-    noise, grav = S.lowpass_taps(20.0, 50.0, 31), S.lowpass_taps(0.3, 50.0, 211)
-    a = {r.seq: r for r in S.filter_chunks(smp, noise, grav, chunk=4096).collect()}
-    b = {r.seq: r for r in S.filter_chunks(smp, noise, grav, chunk=256).collect()}
-    assert len(a) == len(b) == n
-    for s in range(0, n, 37):
-        assert a[s].grav_acc_x == pytest.approx(b[s].grav_acc_x, abs=1e-12)
-        assert a[s].gyro_z == pytest.approx(b[s].gyro_z, abs=1e-12)
-
-
 def test_constant_channels_have_no_coefficients():
     from sensorspark.operators.sensors import burg
 
     assert all(burg(np.full(128, x), 4) is None for x in (-0.921, 0.0, 1 / 3))
 
 
-def test_low_pass_keeps_a_constant_signal_to_its_ends():
-    from sensorspark.operators.sensors import centered_filter, lowpass_taps
-
-    for n in (5, 300, 2000):
-        np.testing.assert_allclose(centered_filter(np.ones(n), lowpass_taps(0.3, 50, 511)), 1.0)
-
-
 def test_flat_record_is_standardised_to_zeros(spark):
     flat = spark.createDataFrame([([0.1] * 7,)], "s array<double>")
     assert A.with_zscore(flat, "s").first().s == [0.0] * 7
