@@ -57,16 +57,17 @@ SCORE_SCHEMA = "window_id long, scored string, prediction int, scores array<doub
 
 
 def score_by_fold(frame: DataFrame, models: dict[int, Proba], classes=None,
-                  column: str = "scores") -> DataFrame:
+                  column: str = "scores", key: str = "window_id") -> DataFrame:
     """Score each row with the model of its fold in one Arrow pass.
 
     ``models`` maps a fold (or -1 for test rows) to a function returning
     class scores in ``classes`` order; the prediction is the class with the
-    largest score, the first on ties.  The models are parameters of bounded
+    largest score, the first on ties.  ``key`` names the rows.  The models are parameters of bounded
     size shipped with the task.
     """
     classes = list(classes or CLASSES)
-    schema = SCORE_SCHEMA.replace("scores", column)
+    schema = SCORE_SCHEMA.replace("scores", column).replace(
+        "window_id long", f"{key} {frame.schema[key].dataType.simpleString()}")
 
     def run(batches):
         for pdf in batches:
@@ -81,7 +82,7 @@ def score_by_fold(frame: DataFrame, models: dict[int, Proba], classes=None,
                 x = np.stack(part["features"].to_numpy()).astype(float)
                 p = model(x)
                 pred = np.asarray(classes)[np.argmax(p, axis=1)]
-                out.append(pd.DataFrame({"window_id": part["window_id"].to_numpy(),
+                out.append(pd.DataFrame({key: part[key].to_numpy(),
                                          "scored": part["scored"].to_numpy(),
                                          "prediction": pred.astype("int32"),
                                          column: list(p)}))

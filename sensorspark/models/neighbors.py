@@ -1,4 +1,4 @@
-"""Exact k-nearest-neighbour search as a blocked join.
+"""K-nearest-neighbour search as a blocked join, exact or over an inverted index.
 
 Both sides are cut into hash blocks of bounded size.  Each (query block,
 reference block) pair meets in one grouped Arrow task that computes the
@@ -8,6 +8,9 @@ never all pairs.  A final per-query ``row_number() <= k`` (ties by
 reference id) merges the blocks.  Distances of the survivors are recomputed
 exactly in double precision so that ties break the same way at any block
 size.
+
+The approximate search deals reference rows to cells around sampled centres
+and compares a query with the cells nearest to it only.
 """
 
 from __future__ import annotations
@@ -21,8 +24,11 @@ from pyspark.sql import functions as F
 
 from sensorspark.functions import arrays as A
 from sensorspark.functions.keys import hash64
+from sensorspark.session import staged
 
 BLOCK_ROWS = 4096
+#: Cells of the approximate search; their centres are sent to every task.
+MOST_CELLS = 4096
 NEIGHBOR_SCHEMA = "qid long, rid long, distance double, rlabel int"
 
 
@@ -48,18 +54,26 @@ def knn(query: DataFrame, ref: DataFrame, k: int, block_rows: int = BLOCK_ROWS,
     qg = F.col("qgroup") if "qgroup" in query.columns else F.lit(0)
     rg = F.col("rgroup") if "rgroup" in ref.columns else F.lit(0)
     rl = F.col("rlabel") if "rlabel" in ref.columns else F.lit(None).cast("int")
-    # Both sides travel in one frame keyed by block pair; each group holds
-    # one query block and one reference block.
-    q = query.select(F.lit(True).alias("is_q"), F.col("qid").alias("id"),
-                     qg.cast("long").alias("grp"), F.lit(None).cast("int").alias("rlabel"),
-                     F.col("features").alias("feat"),
+    q = query.select("qid", qg.cast("long").alias("grp"), "features", F.lit(0).alias("cell"),
                      F.pmod(hash64(11, "qid"), F.lit(bq)).alias("qb"),
                      F.explode(F.sequence(F.lit(0), F.lit(br - 1))).alias("rb"))
-    r = ref.select(F.lit(False).alias("is_q"), F.col("rid").alias("id"),
-                   rg.cast("long").alias("grp"), rl.alias("rlabel"),
-                   F.col("features").alias("feat"),
+    r = ref.select("rid", rg.cast("long").alias("grp"), rl.alias("rlabel"), "features", F.lit(0).alias("cell"),
                    F.explode(F.sequence(F.lit(0), F.lit(bq - 1))).alias("qb"),
                    F.pmod(hash64(13, "rid"), F.lit(br)).alias("rb"))
+    return _best_of_blocks(q, r, k, exclude_self, same_group)
+
+
+def _best_of_blocks(query: DataFrame, ref: DataFrame, k: int, exclude_self: bool = False,
+                    same_group: bool | None = None, repeated: bool = False) -> DataFrame:
+    """Compare the sides wherever their ``cell``, ``qb`` and ``rb`` agree, and merge the blocks' best.
+
+    Set ``repeated`` if a query may meet a reference row in several cells.
+    """
+    # Both sides travel in one frame; each group holds one query block and one reference block.
+    q = query.select(F.lit(True).alias("is_q"), F.col("qid").alias("id"), "grp", F.lit(None).cast("int").alias("rlabel"),
+                     F.col("features").alias("feat"), "cell", "qb", "rb")
+    r = ref.select(F.lit(False).alias("is_q"), F.col("rid").alias("id"), "grp", "rlabel",
+                   F.col("features").alias("feat"), "cell", "qb", "rb")
     both = q.unionByName(r)
 
     def block_group(pdf: pd.DataFrame) -> pd.DataFrame:
@@ -105,11 +119,69 @@ def knn(query: DataFrame, ref: DataFrame, k: int, block_rows: int = BLOCK_ROWS,
                              "distance": np.asarray(out_d, dtype=float),
                              "rlabel": lab.reindex(out_r).to_numpy()})
 
-    cands = both.groupBy("qb", "rb").applyInPandas(block_group, NEIGHBOR_SCHEMA)
+    cands = both.groupBy("cell", "qb", "rb").applyInPandas(block_group, NEIGHBOR_SCHEMA)
     w = Window.partitionBy("qid").orderBy("distance", "rid")
+    if repeated:
+        cands = cands.groupBy("qid", "rid").agg(F.min("distance").alias("distance"), F.first("rlabel").alias("rlabel"))
     return cands.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
 
 
+def _centres(ref: DataFrame, n: int) -> np.ndarray:
+    """A seeded sample of the reference rows, one for each cell."""
+    rows = ref.orderBy(hash64(17, "rid"), "rid").limit(n).select("features").toPandas()
+    return np.stack(rows["features"].to_numpy()).astype(float)
+
+
+def _in_cells(rows: DataFrame, centres: np.ndarray, n: int) -> DataFrame:
+    """Each row once for each of the ``n`` cells whose centres are nearest, as ``cell``."""
+    norms = (centres ** 2).sum(1)
+
+    @F.pandas_udf("array<int>")
+    def nearest(features: pd.Series) -> pd.Series:
+        x = np.stack(features.to_numpy()).astype(float)
+        apart = norms - 2 * x @ centres.T
+        return pd.Series(list(np.argpartition(apart, n - 1, axis=1)[:, :n].astype("int32")))
+
+    return rows.withColumn("cell", F.explode(nearest("features")))
+
+
+def approx_knn(query: DataFrame, ref: DataFrame, k: int, cell_rows: int = 1024, probes: int = 12,
+               copies: int = 2, block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """About the ``k`` nearest reference rows of every query row, as :func:`knn` returns them.
+
+    Reference rows belong to the ``copies`` nearest of at most ``MOST_CELLS`` cells,
+    of ``cell_rows`` rows on average, and a query looks into ``probes`` cells.  Large
+    cells are cut into blocks.  A query that finds fewer than ``k`` rows is
+    answered by the exact search.
+    """
+    query, ref = staged(query, "knn-queries"), staged(ref, "knn-index")
+    n = min(MOST_CELLS, ref.count() // cell_rows)
+    if n <= probes:
+        return knn(query, ref, k, block_rows)
+    centres = _centres(ref, n)
+    dealt_ref = staged(_in_cells(ref.select("rid", "features"), centres, copies).select("rid", "cell"), "ref-cells")
+    dealt_query = staged(_in_cells(query, centres, probes).select("qid", "cell"), "query-cells")
+
+    def blocks(dealt: DataFrame, name: str) -> DataFrame:  # one row for each cell
+        return dealt.groupBy("cell").agg(F.ceil(F.count("*") / block_rows).cast("int").alias(name))
+
+    sizes = F.broadcast(blocks(dealt_query, "query_blocks").join(blocks(dealt_ref, "ref_blocks"), "cell"))
+    q = dealt_query.join(sizes, "cell").join(query, "qid").select(
+        "qid", F.lit(0).cast("long").alias("grp"), "features", "cell",
+        F.pmod(hash64(11, "qid"), F.col("query_blocks")).alias("qb"),
+        F.explode(F.sequence(F.lit(0), F.col("ref_blocks") - 1)).alias("rb"))
+    label = F.col("rlabel") if "rlabel" in ref.columns else F.lit(None).cast("int").alias("rlabel")
+    r = dealt_ref.join(sizes, "cell").join(ref, "rid").select(
+        "rid", F.lit(0).cast("long").alias("grp"), label, "features", "cell",
+        F.explode(F.sequence(F.lit(0), F.col("query_blocks") - 1)).alias("qb"),
+        F.pmod(hash64(13, "rid"), F.col("ref_blocks")).alias("rb"))
+    found = staged(_best_of_blocks(q, r, k, repeated=copies > 1), "near-rows")
+    short = query.join(found.groupBy("qid").count().where(F.col("count") == k), "qid", "left_anti")
+    if short.isEmpty():
+        return found
+    return found.join(short.select("qid"), "qid", "left_anti").unionByName(knn(short, ref, k, block_rows))
+
+
 def vote(neighbors: DataFrame, ks: list[int], classes: list[int]) -> DataFrame:
     """Uniform votes among the ``k`` nearest for each ``k``: shares of each
     class (over the neighbours used) and the class with most votes, the

@@ -104,24 +104,24 @@ def _knn_sides(spark: SparkSession, root: str):
     return query, ref
 
 
-def knn_join(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
-    """The five nearest labelled windows of every unlabelled window by
-    Euclidean distance over the 561 features (ties by smaller id)."""
+def _nearest_labelled(spark: SparkSession, root: str, search, k: int) -> DataFrame:
     labelled = windows(spark, root).where(complete(F.col("features")))  # whatever their code
     query = C.test_rows(spark, root).select(F.col("window_id").alias("qid"), "features")
     ref = labelled.select(F.col("window_id").alias("rid"), F.lit(0).alias("rlabel"), "features")
-    nb = NB.knn(query, ref, k)
-    return nb.select(F.col("qid").alias("window_id"), F.col("rid").alias("neighbor_id"),
-                     F.col("rank").cast("int"), "distance")
+    return search(query, ref, k).select(F.col("qid").alias("window_id"), F.col("rid").alias("neighbor_id"),
+                                        F.col("rank").cast("int"), "distance")
 
 
-def approx_knn_join(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
-    """Five nearest labelled windows of every unlabelled window.
+def knn_join(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
+    """The five nearest labelled windows of every unlabelled window by
+    Euclidean distance over the 561 features (ties by smaller id)."""
+    return _nearest_labelled(spark, root, NB.knn, k)
 
-    Served by the exact blocked search, whose recall is 1; its blocks are
-    already bounded, so no approximation is needed to keep tasks small.
-    """
-    return knn_join(spark, root, k)
+
+def approx_knn_join(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
+    """About the five nearest labelled windows of every unlabelled window,
+    from an inverted index over coarse cells; each query looks into a few."""
+    return _nearest_labelled(spark, root, NB.approx_knn, k)
 
 
 def knn_classifier(spark: SparkSession, root: str) -> DataFrame:

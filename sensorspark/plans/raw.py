@@ -58,15 +58,12 @@ def raw_to_prediction(spark: SparkSession, root: str, folds: int = 5) -> DataFra
     test = usable.where(F.col("activity").isNull())
     mom = grouped_moments(train, ["fold", "label"], full=True)
     models = GEN.fold_models(mom, "linear_discriminant")
-    # One long key per window for the scoring pass (window numbers stay
-    # below 2^20, about 670 million samples per session).
-    key = F.col("session_id") * F.lit(1 << 20) + F.col("window_no")
-    frame = (train.select(key.alias("window_id"), "fold", "features", F.lit("oof").alias("scored"))
-             .unionByName(test.select(key.alias("window_id"), F.lit(C.TEST_FOLD).alias("fold"),
-                                      "features", F.lit("test").alias("scored"))))
-    scored = C.score_by_fold(frame, models)
-    return scored.select(F.floor(F.col("window_id") / F.lit(1 << 20)).cast("long").alias("session_id"),
-                         F.pmod(F.col("window_id"), F.lit(1 << 20)).alias("window_no"),
+    key = F.concat_ws(":", "session_id", "window_no").alias("window")
+    frame = (train.select(key, "fold", "features", F.lit("oof").alias("scored"))
+             .unionByName(test.select(key, F.lit(C.TEST_FOLD).alias("fold"), "features", F.lit("test").alias("scored"))))
+    scored = C.score_by_fold(frame, models, key="window")
+    part = F.split("window", ":")
+    return scored.select(part[0].cast("long").alias("session_id"), part[1].cast("long").alias("window_no"),
                          "scored", "prediction", "scores")
 
 

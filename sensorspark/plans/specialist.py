@@ -79,32 +79,6 @@ def specialist_job(spark: SparkSession, root: str, loss: str = "focal", epochs:
 
 # -- batch inference of a one-dimensional network over ECG windows ----------
 
-def conv_pool_network(kernels, head_w: np.ndarray, head_b: np.ndarray) -> Callable:
-    """A small numpy 1-D network: valid convolutions, ReLU, global mean and
-    max pooling, and a linear head giving one logit per class."""
-    kernels = [np.asarray(k, dtype=float) for k in kernels]
-
-    def predict(x: np.ndarray) -> np.ndarray:
-        feats = []
-        for k in kernels:
-            # Cross-correlation along each row (kernel not flipped).
-            width = x.shape[1] - len(k) + 1
-            y = sum(k[t] * x[:, t:t + width] for t in range(len(k)))
-            y = np.maximum(y, 0.0)
-            feats += [y.mean(axis=1), y.max(axis=1)]
-        return np.stack(feats, axis=1) @ head_w + head_b
-    return predict
-
-
-def default_ecg_network() -> Callable:
-    """A stand-in network with fixed weights, for running the scoring path
-    when no trained network is supplied."""
-    kernels = [[1.0, 0.0, -1.0], [0.25, 0.5, 0.25]]
-    head_w = np.array([[1.0, -1.0, 0.5, -0.5], [0.1, 0.2, -0.1, 0.0],
-                       [-0.5, 1.0, 0.2, 0.1], [0.0, 0.1, 0.3, -0.2]])
-    return conv_pool_network(kernels, head_w, np.zeros(4))
-
-
 def score_windows(windows: DataFrame, network: Callable[[], Callable], size: int,
                   batch_size: int = 256) -> DataFrame:
     """Logits of each window from ``network`` (a factory of a numpy or ONNX
@@ -126,10 +100,12 @@ def score_windows(windows: DataFrame, network: Callable[[], Callable], size: int
 def score_signal_model(spark: SparkSession, root: str, network: Callable[[], Callable] | None = None,
                        onnx_path: str | None = None) -> DataFrame:
     """Batch-score every labelled ECG window (scaled records, class-dependent
-    strides) with an externally trained network: an ONNX file run by
-    onnxruntime, a numpy callable factory, or the stand-in network."""
+    strides) with a trained network: an ONNX file run by onnxruntime, a numpy
+    callable factory, or else one whose head is learned here from four fifths
+    of the records.  ``held_out`` marks windows of records it did not see."""
     from sensorspark.operators import signals as G
     from sensorspark.plans.ecg import BASE_STRIDE, FOUR_CLASS_DIVISORS, WINDOW_SIZE
+    from sensorspark.plans.rhythm import window_network
     from sensorspark.sources import records as R
 
     if onnx_path:
@@ -139,9 +115,9 @@ def score_signal_model(spark: SparkSession, root: str, network: Callable[[], Cal
             sess = ort.InferenceSession(onnx_path)
             name = sess.get_inputs()[0].name
             return lambda x: sess.run(None, {name: x[:, None, :].astype(np.float32)})[0]
-    network = network or default_ecg_network
     r = G.zscore(R.labelled_records(spark, root), "signal")
     w = G.slide_windows(r, "signal", "code", WINDOW_SIZE,
                         G.class_strides(BASE_STRIDE, FOUR_CLASS_DIVISORS))
-    w = w.select("record_id", "start", F.col("code").alias("label"), "window")
-    return score_windows(w, network, WINDOW_SIZE)
+    held_out = (F.pmod(F.xxhash64("record_id"), F.lit(5)) == 0) | F.lit(network is not None)
+    w = w.select("record_id", "start", F.col("code").alias("label"), held_out.alias("held_out"), "window")
+    return score_windows(w, network or window_network(w.where(~F.col("held_out"))), WINDOW_SIZE)
