@@ -76,19 +76,33 @@ def test_smoothing_examples(spark):
 
 
 def test_runs_match_a_loop(spark):
+    """With many ranges, entities of one row, missing labels, and runs longer than a range."""
     rng = np.random.default_rng(3)
-    labels = list(rng.choice([1, 4, 5, 7], size=60, p=[0.3, 0.3, 0.3, 0.1]))
-    df = spark.createDataFrame([(1, i * 3, int(v)) for i, v in enumerate(labels)],
-                               "subject_id long, window_id long, label int")
-    got = [(r.label, r.length) for r in
-           sequence.runs(df, "subject_id", "window_id", "label").orderBy("run_no").collect()]
+    labels = {1: [int(v) for v in rng.choice([1, 4, 5, 7], size=300)], 2: [4] * 150, 3: [4], 4: [7, None, None, 7],
+              5: [5] * 90 + [1] + [5] * 90}
+    rows = [(entity, i * 3, label) for entity, of in labels.items() for i, label in enumerate(of)]
+    df = spark.createDataFrame(rows, "subject_id long, window_id long, label int").repartition(3)
     want = []
-    for v in labels:
-        if want and want[-1][0] == v:
-            want[-1] = (v, want[-1][1] + 1)
-        else:
-            want.append((int(v), 1))
-    assert got == want
+    for entity, of in labels.items():
+        found = []
+        for i, label in enumerate(of):
+            if found and found[-1][0] == label:
+                found[-1][2:] = [3 * i, found[-1][3] + 1]
+            else:
+                found.append([label, 3 * i, 3 * i, 1])
+        names = [None, *[run[0] for run in found], None]
+        want += [(entity, k + 1, *run, names[k], names[k + 2]) for k, run in enumerate(found)]
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        for ranges in (1, 23):
+            spark.conf.set("spark.sql.shuffle.partitions", str(ranges))
+            got = sequence.runs(df, "subject_id", "window_id", "label").select(
+                "subject_id", "run_no", "label", "first_window_id", "last_window_id", "length", "prev_label", "next_label")
+            assert sorted(map(tuple, got.collect()), key=lambda r: r[:2]) == want
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
 
 
 def test_shard_sizes_larger_first(spark):
