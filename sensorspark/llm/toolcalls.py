@@ -46,6 +46,20 @@ def canonical(value: object) -> str:
     return json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False)
 
 
+def read_arguments(text: str | None) -> tuple[object, str | None]:
+    """The arguments in ``text``, or the text itself and why it cannot be read and written again."""
+    try:
+        arguments = json.loads(text or "")
+        canonical({"arguments": arguments}).encode()
+        return arguments, None
+    except RecursionError:
+        return text, "arguments nested too deeply"
+    except UnicodeEncodeError:  # an escape for half a character
+        return text, "arguments hold half a character"
+    except ValueError:
+        return text, "malformed JSON"
+
+
 def _levels(calls: DataFrame) -> DataFrame:
     """``(conv_id, call_id, level)``: 0 without references, else above all calls referred to.
 
@@ -82,10 +96,11 @@ def link_tool_calls(messages: DataFrame, schemas: dict[str, dict[str, str]]) ->
     after the calls whose results it uses.
 
     A repeated call or result counts once, at its earliest turn.  Results
-    without a call are left out.  ``error`` names the first fault: malformed
-    JSON, arguments that do not fit the schema, a reference in a circle
+    without a call are left out.  ``error`` names the first fault: arguments
+    that cannot be read (they stay text), arguments that do not fit the schema, a reference in a circle
     (``level`` is null), or no result.  Rows without ``conv_id`` or ``call_id``
-    cannot be linked and are left out.  Other columns are ignored.
+    cannot be linked and are left out.  Other columns are ignored, and an empty
+    table gives no rows.
     """
     ship_package(messages.sparkSession)
     keys = ["conv_id", "call_id"]
@@ -102,11 +117,8 @@ def link_tool_calls(messages: DataFrame, schemas: dict[str, dict[str, str]]) ->
         for batch in batches:
             errors, lines = [], []
             for row in batch.to_pylist():
-                try:
-                    arguments = json.loads(row["arguments"] or "")
-                    error = argument_error(arguments, schemas.get(row["name"]))
-                except ValueError:
-                    arguments, error = row["arguments"], "malformed JSON"
+                arguments, error = read_arguments(row["arguments"])
+                error = error or argument_error(arguments, schemas.get(row["name"]))
                 if error is None and row["level"] is None:
                     error = "circular reference"
                 if error is None and not row["answered"]:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from sensorspark.llm import language, licenses
+from sensorspark.llm import language, licenses, toolcalls
 
 
 def test_words_count_once_however_many_templates_match(spark):
@@ -29,3 +29,15 @@ def test_a_rare_language_is_learned(spark):
     docs = spark.createDataFrame([(1, "zhub zhub"), (2, "venda"), (3, "grxx!")], "doc_id long, text string")
     got = {r.doc_id: r.lang_pred for r in language.identify_languages(docs, model).collect()}
     assert got == {1: "b", 2: "a", 3: "b"}
+
+
+def test_unreadable_arguments_are_reported(spark):
+    """Tool calls made up for the test: broken escapes, deep nesting, bad JSON, and a sound one."""
+    texts = ['{"q": "\\ud83d"}', "[" * 100_000 + "]" * 100_000, '{"q": ', '{"q": "\\ud83d\\ude00"}']
+    rows = [(1, 2 * i + turn, role, f"c{i}", "find", text) for i, t in enumerate(texts)
+            for turn, role, text in ((0, "call", t), (1, "result", "ok"))]
+    messages = spark.createDataFrame(rows, "conv_id long, turn int, role string, call_id string, name string, text string")
+    got = {r.call_id: r.error for r in toolcalls.link_tool_calls(messages, {"find": {"q": "string"}}).collect()}
+    assert got == {"c0": "arguments hold half a character", "c1": "arguments nested too deeply",
+                   "c2": "malformed JSON", "c3": None}
+    assert toolcalls.link_tool_calls(messages.limit(0), {}).isEmpty()
