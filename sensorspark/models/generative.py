@@ -8,6 +8,8 @@ model cost one scan, not ``k + 1``.
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 import numpy as np
 import pandas as pd
 
@@ -17,11 +19,11 @@ NB_SMOOTHING = 1e-9
 QDA_SHRINK = 0.3
 
 
-def _class_stats(mom: pd.DataFrame, held_out: int | None, full: bool):
-    """Per class (n, sum, second moment) over all folds except ``held_out``."""
+def class_stats(mom: pd.DataFrame, held_out: Collection[int], full: bool):
+    """Per class (n, sum, second moment) over all folds except those ``held_out``."""
     stats = {}
     for label, grp in mom.groupby("label"):
-        keep = grp if held_out is None else grp[grp["fold"] != held_out]
+        keep = grp[~grp["fold"].isin(held_out)]
         if keep.empty or keep["n"].sum() == 0:
             continue
         n = int(keep["n"].sum())
@@ -131,7 +133,7 @@ def fold_params(mom: pd.DataFrame, family: str, classes=None) -> dict[int, dict]
     folds = sorted(int(f) for f in mom["fold"].unique())
     params = {}
     for f in folds + [None]:
-        stats = _class_stats(mom, f, full)
+        stats = class_stats(mom, [] if f is None else [f], full)
         if stats:
             params[TEST_FOLD if f is None else f] = fit(stats)
     for p in params.values():

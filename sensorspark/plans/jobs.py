@@ -5,20 +5,23 @@ outputs a data team keeps (prediction files, saved models, metrics)."""
 from __future__ import annotations
 
 import pickle
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sensorspark.functions import arrays as A
 from sensorspark.functions import labels as L
 from sensorspark.models import common as C
 from sensorspark.models import generative as GEN
+from sensorspark.models import stacking as ST
 from sensorspark.models.moments import grouped_moments
 from sensorspark.operators import outputs as O
 from sensorspark.operators import sequence
 from sensorspark.plans.trainlog import append_metrics
-from sensorspark.session import job_path
+from sensorspark.session import job_path, staged
 from sensorspark.sources import sinks
-from sensorspark.sources.tables import complete, read_distinct, windows
+from sensorspark.sources.tables import N_FEATURES, complete, read_distinct, windows
 
 BINARY_CLASSES = [0, 1]
 
@@ -78,61 +81,89 @@ def binary_activity_job(spark: SparkSession, root: str, out_dir: str | None = No
     return stored.select("window_id", "scored", "prediction", "p_dynamic")
 
 
-def _context_rows(df: DataFrame) -> DataFrame:
-    """Features and flag of each window and its two predecessors."""
-    x = df.withColumn("xf", F.concat("features", F.array(F.col("flag").cast("double"))))
-    ctx = sequence.context(x, "subject_id", "window_id", value="xf", lags=(1, 2),
-                           keep=tuple(c for c in ("label", "fold") if c in df.columns))
+#: Inputs of a window: its features and the dynamic flag.  Two earlier windows follow.
+INPUTS = N_FEATURES + 1
+STACK = [ST.Member("discriminant_now", "linear_discriminant", 0, INPUTS),
+         ST.Member("discriminant_previous", "linear_discriminant", INPUTS, 2 * INPUTS),
+         ST.Member("discriminant_second_previous", "linear_discriminant", 2 * INPUTS, 3 * INPUTS),
+         ST.Member("naive_bayes", "gaussian_nb", 0, 3 * INPUTS)]
+
+
+def _context_rows(df: DataFrame, means: list[float]) -> DataFrame:
+    """Inputs of each window and its two predecessors.
+
+    ``whole`` tells whether the window's own features are; gaps, which may lie in a
+    predecessor, take the features' means, and an unknown flag is between both.
+    """
+    flag = F.coalesce(F.col("flag").cast("double"), F.lit(0.5))
+    filled = F.zip_with("features", F.lit(means), lambda x, mean: F.coalesce(F.nanvl(x, F.lit(None)), mean))
+    x = df.withColumn("whole", complete(F.col("features"))).withColumn("features", F.concat(filled, F.array(flag)))
+    ctx = sequence.context(x, "subject_id", "window_id", lags=(1, 2),
+                           keep=tuple(c for c in ("whole", "label", "fold") if c in x.columns))
     return ctx.withColumnRenamed("context", "features")
 
 
 def multiclass_activity_job(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Task two: seven classes from each window's features and dynamic flag
-    plus those of its two predecessors.
+    plus those of its two predecessors, by a stack of learners.
 
     The flag is the out-of-fold binary prediction for labelled windows and
     the binary run's output for unlabelled ones, so no window's own label
-    reaches its inputs.  Writes test predictions in window_id order, the
-    out-of-fold confusion matrix, the fitted model and the fold accuracy.
+    reaches its inputs.  Every distinct window has a row; windows without a
+    valid code teach nothing.  Writes test predictions in window_id order, the
+    out-of-fold confusion matrix, the fitted stack and each learner's accuracy.
     """
     out_dir = out_dir or job_path(spark, "multiclass_activity", source=root)
     bin_pred, _ = binary_predictions(spark, root)
     oof_flag = bin_pred.where("scored = 'oof'").select("window_id", F.col("prediction").alias("flag"))
     run_flag = O.binary_flags(read_distinct(spark, root, "model_outputs"), name="flag")
 
-    lab = windows(spark, root).where(L.valid_activity("activity"))
-    lab = lab.join(oof_flag, "window_id", "left").withColumn("label", L.cap("activity"))
-    lab = C.with_subject_folds(lab)
+    lab = windows(spark, root).join(oof_flag, "window_id", "left").withColumn(
+        "label", F.when(L.valid_activity("activity"), L.cap("activity")))
+    lab = staged(C.with_subject_folds(lab), "labelled-windows")
     unl = windows(spark, root, labelled=False).join(run_flag, "window_id", "left")
-    lab_ctx = _context_rows(lab.select("window_id", "subject_id", "features", "flag", "label", "fold"))
-    unl_ctx = _context_rows(unl.select("window_id", "subject_id", "features", "flag"))
-
-    train = lab_ctx.where(complete(F.col("features")))
-    mom = grouped_moments(train, ["fold", "label"], full=True)
-    params = GEN.fold_params(mom, "linear_discriminant")
-    models = {f: GEN.lda_proba(p) for f, p in params.items()}
-    frame = (train.select("window_id", "fold", "features", F.lit("oof").alias("scored"))
-             .unionByName(unl_ctx.where(complete(F.col("features"))).select(
+    whole = grouped_moments(lab.where(complete(F.col("features"))).withColumn("all", F.lit(0)), ["all"])
+    means = (whole["s"][0] / whole["n"][0]).tolist() if len(whole) else [0.0] * N_FEATURES
+    lab_ctx = staged(_context_rows(lab.select("window_id", "subject_id", "features", "flag", "label", "fold"), means),
+                     "labelled-context")
+    unl_ctx = staged(_context_rows(unl.select("window_id", "subject_id", "features", "flag"), means), "test-context")
+
+    stack = ST.fit_stack(lab_ctx.where("whole and label is not null").select("fold", "label", "features"), STACK, C.CLASSES)
+    models = {fold: stack.model(fold) for fold in stack.meta} if stack else {}
+    frame = (lab_ctx.where("whole").select("window_id", "fold", "features", F.lit("oof").alias("scored"))
+             .unionByName(unl_ctx.where("whole").select(
                  "window_id", F.lit(C.TEST_FOLD).alias("fold"), "features", F.lit("test").alias("scored"))))
-    scored = C.score_by_fold(frame, models)
-    every = (lab_ctx.select("window_id", F.lit("oof").alias("scored"))
-             .unionByName(unl_ctx.select("window_id", F.lit("test").alias("scored"))))
-    result = every.join(scored.drop("scored"), "window_id", "left")
+    size = len(C.CLASSES)
+    shares = C.score_by_fold(frame, models, range(size * (1 + len(STACK))), column="shares")
+    every = (lab_ctx.select("window_id", F.lit("oof").alias("scored"), "label", "fold")
+             .unionByName(unl_ctx.select("window_id", F.lit("test").alias("scored")), allowMissingColumns=True))
+    every.join(shares.select("window_id", "scored", "shares"), ["window_id", "scored"], "left").write.mode(
+        "overwrite").parquet(out_dir + "/scores")
+
+    def best(learner: int):
+        """The class with the largest share: the stack's for 0, then each member's."""
+        return F.element_at(F.lit(C.CLASSES), A.argmax(F.slice("shares", learner * size + 1, size)) + 1)
+
+    scored = spark.read.parquet(out_dir + "/scores")
+    result = scored.select("window_id", "scored", F.when(F.col("shares").isNotNull(), best(0)).alias("prediction"),
+                           F.slice("shares", 1, size).alias("scores"))
     result.write.mode("overwrite").parquet(out_dir + "/predictions")
     stored = spark.read.parquet(out_dir + "/predictions")
-
     test = stored.where("scored = 'test' AND prediction IS NOT NULL")
     sinks.write_lines(test, "window_id", F.col("prediction").cast("string"), out_dir + "/test_txt")
-    truth = lab_ctx.select("window_id", "label", "fold")
-    oof = stored.where("scored = 'oof' AND prediction IS NOT NULL").join(truth, "window_id")
+
     from sensorspark.plans.learners import confusion_long
-    confusion_long(oof.select("label", "prediction")).write.mode("overwrite").parquet(out_dir + "/confusion")
-    if C.TEST_FOLD in params:
-        _save_params(spark, params[C.TEST_FOLD], out_dir + "/model")
-    per_fold = oof.groupBy("fold").agg(F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("a"),
-                                       F.count(F.lit(1)).alias("n"))
-    agg = per_fold.agg(F.avg("a").alias("a"), F.sum("n").alias("n")).first()
-    if agg["n"]:
-        append_metrics(_metrics_row(spark, "multiclass_activity", "mean_fold_accuracy_lda",
-                                    agg["a"], agg["n"]), out_dir + "/metrics")
+    oof = scored.where("label IS NOT NULL AND shares IS NOT NULL")
+    confusion_long(oof.select("label", best(0).alias("prediction"))).write.mode("overwrite").parquet(
+        out_dir + "/confusion")
+    names = ["stack", *[member.name for member in STACK]]
+    right = oof.groupBy("fold").agg(F.count("*").alias("n"), *[
+        F.avg((best(i) == F.col("label")).cast("double")).alias(name) for i, name in enumerate(names)])
+    mean = right.agg(F.sum("n").alias("n"), *[F.avg(name).alias(name) for name in names]).first()
+    if mean["n"]:
+        rows = [_metrics_row(spark, "multiclass_activity", f"mean_fold_accuracy_{name}", mean[name], mean["n"])
+                for name in names]
+        append_metrics(reduce(DataFrame.unionByName, rows), out_dir + "/metrics")
+    if stack:
+        _save_params(spark, stack.weights(), out_dir + "/model")
     return stored.select("window_id", "scored", "prediction", "scores")
