@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import os
 import re
+import threading
 import zlib
 from functools import cache
 
@@ -29,8 +30,10 @@ from sensorspark.sources.tables import table_path
 BLOCK_IDS = 1 << 20
 #: Texts that are encoded together.
 BATCH_TEXTS = 1024
-#: Bytes of the pieces of text whose ids a task remembers before it starts anew.
-REMEMBERED_BYTES = 160 << 20
+#: Bytes of the pieces of text whose ids a worker remembers before it starts anew.
+REMEMBERED_BYTES = 200 << 20
+#: A worker that stands idle for so many seconds gives that memory back.
+IDLE_SECONDS = 3.0
 BLOCK = ("shard int, block int, first long, bits int, doc_ids array<long>, ends array<long>, "
          "packed binary")
 #: Texts are cut into words at single spaces, which byte-level vocabularies
@@ -79,13 +82,26 @@ class Encoder:
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.tokenizer.model._resize_cache(0)  # `known` serves repeats; a second memory only costs
         self.forget()
+        #: Held while a task encodes.
+        self.in_use = threading.Lock()
         self.line_end = self.tokenizer.encode("\n", add_special_tokens=False).ids
 
     def forget(self) -> None:
-        """Give back the memory of pieces, which would otherwise outlive a task."""
+        """Give back the memory of pieces."""
         self.known: dict[str, bytes] = {}
         self.room = REMEMBERED_BYTES
 
+    def rest(self) -> None:
+        """Let the next task use what is known, unless none comes soon."""
+        def forget_if_idle():
+            if self.in_use.acquire(blocking=False):
+                self.forget()
+                self.in_use.release()
+
+        timer = threading.Timer(IDLE_SECONDS, forget_if_idle)
+        timer.daemon = True
+        timer.start()
+
     def _encode_pieces(self, pieces: list[str]) -> list[bytes]:
         """Ids of each piece.  Single words share one call, a line each."""
         words = [piece for piece in pieces if WORD.fullmatch(piece)]
@@ -155,7 +171,13 @@ def write_token_blocks(docs: DataFrame, path: str, tokenizer_file: str, end_id:
     end = np.array([end_id], "<u4")
 
     def run(batches):
-        codec, shard, block, first = encoder(tokenizer_file), TaskContext.get().partitionId(), 0, 0
+        codec = encoder(tokenizer_file)
+        with codec.in_use:
+            yield from blocks(codec, batches)
+        codec.rest()
+
+    def blocks(codec, batches):
+        shard, block, first = TaskContext.get().partitionId(), 0, 0
         ids, ends, held, size = [], [], [], 0
 
         def close():
@@ -180,7 +202,6 @@ def write_token_blocks(docs: DataFrame, path: str, tokenizer_file: str, end_id:
                         ids, ends, held, size = [], [], [], 0
         if ids:
             yield close()
-        codec.forget()
 
     spark = docs.sparkSession
     ship_package(spark)
