@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sensorspark.llm.words import STEPS, HashFilter, WordHashes, text_bytes, window_hashes
@@ -21,6 +21,11 @@ from sensorspark.sources.tables import table_path
 ANCHOR_WORDS = 8
 
 
+def _version() -> Column:
+    """Tells apart different texts under one ``doc_id``."""
+    return F.hash("text").alias("version")
+
+
 def _sliding(values: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
     """``pick`` (minimum or maximum) over each run of ``width`` values."""
     span, out = 1, values
@@ -69,7 +74,8 @@ def _windows(docs: DataFrame, width: int, seeds: HashFilter) -> DataFrame:
         for batch in batches:
             ids = batch.column(0).fill_null(-2 ** 63).to_numpy(zero_copy_only=False)
             parts = []
-            for doc_id, text in zip(ids, text_bytes(batch.column(1))):
+            versions = batch.column(2).to_numpy()
+            for doc_id, version, text in zip(ids, versions, text_bytes(batch.column(1))):
                 words = (text or b"").split()
                 if len(words) < width:
                     continue
@@ -78,41 +84,46 @@ def _windows(docs: DataFrame, width: int, seeds: HashFilter) -> DataFrame:
                 if len(at):
                     parts.append((window_hashes(hashes, width)[at], window_hashes(
                         hashes, width, STEPS[1])[at].astype(np.uint32),
-                        np.full(len(at), doc_id), at.astype(np.int32)))
+                        np.full(len(at), doc_id), np.full(len(at), version), at.astype(np.int32)))
             if not parts:
                 continue
-            key, tag, doc, at = map(np.concatenate, zip(*parts))
-            order = np.lexsort((at, doc, tag, key))
-            key, tag, doc, at = key[order], tag[order], doc[order], at[order]
+            key, tag, doc, version, at = map(np.concatenate, zip(*parts))
+            order = np.lexsort((at, version, doc, tag, key))
+            key, tag, doc, version, at = key[order], tag[order], doc[order], version[order], at[order]
             again = np.concatenate([[False], (key[1:] == key[:-1]) & (tag[1:] == tag[:-1])
-                                    & ((doc[1:] != doc[:-1]) | (at[1:] != at[:-1]))])
+                                    & (_changes(doc, version) | (at[1:] != at[:-1]))])
             first = ~again
-            yield _window_rows(key[first], tag[first], doc[first], at[first], at[first] * 0)
-            order = np.lexsort((at[again], doc[again]))
-            doc, at = doc[again][order], at[again][order]
+            yield _window_rows(key[first], tag[first], doc[first], version[first], at[first], at[first] * 0)
+            order = np.lexsort((at[again], version[again], doc[again]))
+            doc, version, at = doc[again][order], version[again][order], at[again][order]
             begins = np.flatnonzero(np.concatenate(
-                [[True], (doc[1:] != doc[:-1]) | (at[1:] > at[:-1] + 1)])[:len(at)])
+                [[True], _changes(doc, version) | (at[1:] > at[:-1] + 1)])[:len(at)])
             ends = np.concatenate([begins[1:], [len(at)]])[:len(begins)] - 1
             runs = doc[begins]
-            yield _window_rows(runs.view(np.uint64), at[begins], runs, at[begins], at[ends] + 1)
+            yield _window_rows(runs.view(np.uint64), at[begins], runs, version[begins], at[begins], at[ends] + 1)
+
+    return docs.select("doc_id", "text", _version()).mapInArrow(
+        run, "key long, tag int, doc_id long, version int, at int, until int")
+
 
-    return docs.select("doc_id", "text").mapInArrow(
-        run, "key long, tag int, doc_id long, at int, until int")
+def _changes(doc: np.ndarray, version: np.ndarray) -> np.ndarray:
+    return (doc[1:] != doc[:-1]) | (version[1:] != version[:-1])
 
 
-def _window_rows(key, tag, doc, at, until) -> pa.RecordBatch:
+def _window_rows(key, tag, doc, version, at, until) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(
-        [pa.array(key.view(np.int64)), pa.array(tag.view(np.int32)), pa.array(doc),
+        [pa.array(key.view(np.int64)), pa.array(tag.view(np.int32)), pa.array(doc), pa.array(version),
          pa.array(at.astype(np.int32)), pa.array(until.astype(np.int32))],
-        ["key", "tag", "doc_id", "at", "until"])
+        ["key", "tag", "doc_id", "version", "at", "until"])
 
 
 def repeated_passages(docs: DataFrame, width: int = 20) -> DataFrame:
-    """``(doc_id, runs)``: window starts whose words also start earlier.
+    """``(doc_id, version, runs)``: window starts whose words also start earlier.
 
     ``runs`` is an array of ``(at, until)``, ``until`` exclusive.  A window is
     ``width`` consecutive words; earlier means a smaller ``doc_id``, or an
-    earlier start in the same document.
+    earlier start in the same document.  ``version`` is a hash of the text, which
+    also orders different texts of one ``doc_id``.
     """
     if width < ANCHOR_WORDS:
         raise ValueError(f"windows need at least {ANCHOR_WORDS} words")
@@ -122,10 +133,10 @@ def repeated_passages(docs: DataFrame, width: int = 20) -> DataFrame:
     windows = _windows(docs, width, HashFilter.of(seeds, "anchor", 26))
     # A key has at most one row for each batch of documents, whatever repeats.
     same = Window.partitionBy("key", "tag")
-    place = F.struct("doc_id", "at")
+    place = F.struct("doc_id", "version", "at")
     first = F.min(F.when(F.col("until") == 0, place)).over(same)
     late = windows.withColumn("first", first).where((F.col("until") > 0) | (place != F.col("first")))
-    return late.groupBy("doc_id").agg(F.collect_list(F.struct(
+    return late.groupBy("doc_id", "version").agg(F.collect_list(F.struct(
         "at", F.greatest("until", F.col("at") + 1).alias("until"))).alias("runs"))
 
 
@@ -135,14 +146,17 @@ def drop_repeats(docs: DataFrame, width: int = 20) -> DataFrame:
     Returns ``doc_id``, ``n_words``, ``n_removed`` and ``kept``, the words
     left, joined by one space.  Windows are judged on the input, not on what
     is left.  Words are separated by ASCII white space.  Null and empty texts
-    have no words.  Rows that repeat a ``doc_id`` are read as copies of one
+    have no words.  Rows equal in ``doc_id`` and text are copies of one
     document: they do not remove each other, and what is removed from one is
-    removed from all.  Other columns are ignored; no rows give no rows.
+    removed from all.  Different texts under one ``doc_id`` are documents of
+    their own.  Texts of any length are read whole.  Other columns are ignored;
+    no rows give no rows.
     """
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    late = repeated_passages(docs, width).withColumnRenamed("doc_id", "late_id")
-    joined = docs.join(late.hint("shuffle_hash"), F.coalesce("doc_id", F.lit(-2 ** 63)) == F.col("late_id"),
-                       "left").select("doc_id", "text", "runs.at", "runs.until")
+    late = repeated_passages(docs, width).withColumnsRenamed({"doc_id": "late_id", "version": "late_version"})
+    joined = docs.select("*", _version()).join(
+        late.hint("shuffle_hash"), (F.coalesce("doc_id", F.lit(-2 ** 63)) == F.col("late_id"))
+        & (F.col("version") == F.col("late_version")), "left").select("doc_id", "text", "runs.at", "runs.until")
 
     def run(batches):
         for batch in batches:

@@ -133,6 +133,17 @@ def test_repeats_match_a_plain_search(docs, texts, nothing):
     assert repeats.drop_repeats(nothing).count() == 0
 
 
+def test_different_texts_of_one_id_are_judged_apart(spark):
+    words = [f"w{i}" for i in range(60)]
+    short, long = " ".join(words[30:55]), " ".join(words)
+    docs = spark.createDataFrame([(5, long), (5, short), (5, long), (None, "a b"), (9, short)],
+                                 "doc_id long, text string")
+    got = sorted((r.n_words, r.n_removed, r.doc_id or 0) for r in repeats.drop_repeats(docs).collect())
+    # Of the two texts under 5 either may count as the earlier one; the copies lose nothing to each other.
+    assert got in ([(2, 0, 0), (25, 0, 5), (25, 25, 9), (60, 25, 5), (60, 25, 5)],
+                   [(2, 0, 0), (25, 25, 5), (25, 25, 9), (60, 0, 5), (60, 0, 5)])
+
+
 @pytest.mark.parametrize("bits", [1, 7, 16, 17, 32])
 def test_packed_ids_round_trip(bits):
     ids = np.random.default_rng(bits).integers(0, 2 ** bits, 70_001, dtype=np.uint64).astype(np.uint32)
