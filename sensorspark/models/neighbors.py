@@ -1,13 +1,11 @@
 """K-nearest-neighbour search as a blocked join, exact or over an inverted index.
 
-Both sides are cut into hash blocks of bounded size.  Each (query block,
-reference block) pair meets in one grouped Arrow task that computes the
-block's distance matrix with numpy and keeps only each query's ``k`` best
-candidates, so the shuffle carries ``k`` rows per query and block pair,
-never all pairs.  A final per-query ``row_number() <= k`` (ties by
-reference id) merges the blocks.  Distances of the survivors are recomputed
-exactly in double precision so that ties break the same way at any block
-size.
+Both sides are written as blocks of bounded size.  Tasks read the blocks that
+they compare, compute a pair's distance matrix with numpy and keep only each
+query's ``k`` best candidates, so the shuffle carries these and never a row's
+features.  A final per-query ``row_number() <= k`` (ties by reference id)
+merges the tasks' results.  Distances of the survivors are recomputed exactly
+in double precision so that ties break the same way at any block size.
 
 The approximate search deals reference rows to cells around sampled centres
 and compares a query with the cells nearest to it only.
@@ -15,25 +13,88 @@ and compares a query with the cells nearest to it only.
 
 from __future__ import annotations
 
-import math
-
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sensorspark.functions import arrays as A
 from sensorspark.functions.keys import hash64
-from sensorspark.session import staged
+from sensorspark.session import ship_package, staged
 
 BLOCK_ROWS = 4096
+#: Pairs whose exact distances are computed at a time.
+SLICE = 8192
 #: Cells of the approximate search; their centres are sent to every task.
 MOST_CELLS = 4096
 NEIGHBOR_SCHEMA = "qid long, rid long, distance double, rlabel int"
 
 
-def _blocks(n: int, block_rows: int) -> int:
-    return max(1, math.ceil(n / block_rows))
+class _Nearest:
+    """The ``k`` nearest reference rows of each query of a block, among the rows seen so far."""
+
+    def __init__(self, x: np.ndarray, ids: np.ndarray, groups: np.ndarray, k: int,
+                 exclude_self: bool, same_group: bool | None):
+        self.x, self.ids, self.groups, self.k = x, ids, groups, k
+        self.exclude_self, self.same_group = exclude_self, same_group
+        self.norms = (x * x).sum(1)
+        self.kth = np.full(len(x), np.inf)  # squared distance of what stands k-th
+        self.found = (np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0), np.empty(0))
+
+    def add(self, y: np.ndarray, ids: np.ndarray, groups: np.ndarray, labels: np.ndarray) -> None:
+        apart = self.norms[:, None] + (y * y).sum(1)[None, :] - 2.0 * self.x @ y.T
+        if self.exclude_self:
+            apart[self.ids[:, None] == ids[None, :]] = np.inf
+        if self.same_group is not None:
+            apart[(self.groups[:, None] == groups[None, :]) != self.same_group] = np.inf
+        most = self.kth
+        if len(y) >= self.k and np.isinf(most).any():
+            most = np.minimum(most, np.partition(apart, self.k - 1, axis=1)[:, self.k - 1])
+        # Everything within a small tolerance of the k-th place, then exact distances and id order.
+        at, col = np.nonzero((apart <= (most + 1e-9 * (1.0 + np.abs(most)))[:, None]) & (apart < np.inf))
+        exact = [np.sqrt(((y[col[i:i + SLICE]] - self.x[at[i:i + SLICE]]) ** 2).sum(1))
+                 for i in range(0, len(at), SLICE)]
+        at, ids, exact, labels = (np.concatenate(c) for c in zip(
+            self.found, (at, ids[col], np.concatenate([np.empty(0), *exact]), labels[col])))
+        order = np.lexsort((ids, exact, at))
+        place = np.arange(len(at)) - np.searchsorted(at[order], at[order])
+        order, place = order[place < self.k], place[place < self.k]
+        self.found = at[order], ids[order], exact[order], labels[order]
+        last = order[place == self.k - 1]
+        self.kth[at[last]] = exact[last] ** 2
+
+    def columns(self) -> list[np.ndarray]:
+        """Query, reference row, distance and label of every match."""
+        at, ids, apart, labels = self.found
+        return [self.ids[at], ids, apart, labels]
+
+
+def _packed(rows: DataFrame, block_rows: int, name: str) -> DataFrame:
+    """``(id, grp, rlabel, features)`` in blocks of at most ``block_rows`` rows, written once."""
+    def pack(batches):
+        waiting, n = [], 0
+        for batch in batches:
+            while len(batch):
+                part = batch.slice(0, block_rows - n)
+                batch, n = batch.slice(len(part)), n + len(part)
+                waiting.append(part)
+                if n == block_rows:
+                    yield block(waiting)
+                    waiting, n = [], 0
+        if waiting:
+            yield block(waiting)
+
+    def block(parts) -> pa.RecordBatch:
+        table = pa.Table.from_batches(parts).combine_chunks()
+        ids, groups, labels = (pa.array([table[c].to_pylist()], pa.list_(pa.int64())) for c in range(3))
+        values = table["features"].chunk(0).flatten().to_numpy(zero_copy_only=False)
+        return pa.RecordBatch.from_arrays([ids, groups, labels, pa.array([values.tobytes()], pa.binary())],
+                                          ["ids", "groups", "labels", "rows"])
+
+    blocks = rows.hint("rebalance").mapInArrow(
+        pack, "ids array<long>, groups array<long>, labels array<long>, rows binary")
+    return staged(blocks.withColumn("block", F.monotonically_increasing_id()), name)
 
 
 def knn(query: DataFrame, ref: DataFrame, k: int, block_rows: int = BLOCK_ROWS,
@@ -47,24 +108,51 @@ def knn(query: DataFrame, ref: DataFrame, k: int, block_rows: int = BLOCK_ROWS,
     same group (e.g. the same class).  ``exclude_self`` drops ``rid == qid``.
     Returns ``qid, rid, rank (1-based), distance, rlabel``.
     """
-    # Both sides are read twice (sizes, then the search), so keep them.
-    query, ref = query.persist(), ref.persist()
-    nq, nr = query.count(), ref.count()
-    bq, br = _blocks(nq, block_rows), _blocks(nr, block_rows)
+    ship_package(query.sparkSession)
     qg = F.col("qgroup") if "qgroup" in query.columns else F.lit(0)
     rg = F.col("rgroup") if "rgroup" in ref.columns else F.lit(0)
-    rl = F.col("rlabel") if "rlabel" in ref.columns else F.lit(None).cast("int")
-    q = query.select("qid", qg.cast("long").alias("grp"), "features", F.lit(0).alias("cell"),
-                     F.pmod(hash64(11, "qid"), F.lit(bq)).alias("qb"),
-                     F.explode(F.sequence(F.lit(0), F.lit(br - 1))).alias("rb"))
-    r = ref.select("rid", rg.cast("long").alias("grp"), rl.alias("rlabel"), "features", F.lit(0).alias("cell"),
-                   F.explode(F.sequence(F.lit(0), F.lit(bq - 1))).alias("qb"),
-                   F.pmod(hash64(13, "rid"), F.lit(br)).alias("rb"))
-    return _best_of_blocks(q, r, k, exclude_self, same_group)
-
-
-def _best_of_blocks(query: DataFrame, ref: DataFrame, k: int, exclude_self: bool = False,
-                    same_group: bool | None = None, repeated: bool = False) -> DataFrame:
+    rl = F.col("rlabel") if "rlabel" in ref.columns else F.lit(None)
+    q = _packed(query.select(F.col("qid").cast("long"), qg.cast("long").alias("grp"), F.lit(None).cast("long").alias("rlabel"),
+                             F.col("features").cast("array<double>")), block_rows, "query-blocks")
+    r = _packed(ref.select(F.col("rid").cast("long"), rg.cast("long").alias("grp"), rl.cast("long").alias("rlabel"),
+                           F.col("features").cast("array<double>")), block_rows, "reference-blocks")
+    # Each task reads some blocks of both sides, so no row is shuffled once for every block it meets.
+    pairs = q.select("block", "ids", "groups", "rows").crossJoin(
+        r.select("ids", "groups", "labels", "rows").toDF("ref_ids", "ref_groups", "ref_labels", "ref_rows")
+        .hint("shuffle_replicate_nl"))
+
+    def search(batches):
+        block, nearest = None, None
+        for batch in batches:
+            for i in range(len(batch)):
+                ids, groups, ref_ids, ref_groups, labels = (
+                    batch.column(c)[i].values.to_numpy(zero_copy_only=False) for c in (1, 2, 4, 5, 6))
+                x, y = (np.frombuffer(batch.column(c)[i].as_buffer()).reshape(n, -1)
+                        for c, n in ((3, len(ids)), (7, len(ref_ids))))
+                if batch.column(0)[i].as_py() != block:
+                    if nearest:
+                        yield matches(nearest)
+                    block = batch.column(0)[i].as_py()
+                    nearest = _Nearest(x.copy(), ids.copy(), groups.copy(), k, exclude_self, same_group)
+                nearest.add(y, ref_ids, ref_groups, labels.astype(float))
+        if nearest:
+            yield matches(nearest)
+
+    def matches(nearest: _Nearest) -> pa.RecordBatch:
+        *columns, labels = nearest.columns()
+        return pa.RecordBatch.from_arrays(
+            [*map(pa.array, columns), pa.array(labels, pa.float64(), from_pandas=True).cast(pa.int32())],
+            ["qid", "rid", "distance", "rlabel"])
+
+    return _ranked(pairs.mapInArrow(search, NEIGHBOR_SCHEMA), k)
+
+
+def _ranked(found: DataFrame, k: int) -> DataFrame:
+    w = Window.partitionBy("qid").orderBy("distance", "rid")
+    return found.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+
+
+def _best_of_blocks(query: DataFrame, ref: DataFrame, k: int, repeated: bool = False) -> DataFrame:
     """Compare the sides wherever their ``cell``, ``qb`` and ``rb`` agree, and merge the blocks' best.
 
     Set ``repeated`` if a query may meet a reference row in several cells.
@@ -77,53 +165,20 @@ def _best_of_blocks(query: DataFrame, ref: DataFrame, k: int, exclude_self: bool
     both = q.unionByName(r)
 
     def block_group(pdf: pd.DataFrame) -> pd.DataFrame:
-        qpdf = pdf[pdf["is_q"]].rename(columns={"id": "qid", "grp": "qgroup", "feat": "qfeat"})
-        rpdf = pdf[~pdf["is_q"]].rename(columns={"id": "rid", "grp": "rgroup", "feat": "rfeat"})
-        return block_topk(qpdf, rpdf)
-
-    def block_topk(qpdf: pd.DataFrame, rpdf: pd.DataFrame) -> pd.DataFrame:
-        if qpdf.empty or rpdf.empty:
+        sides = [pdf[pdf["is_q"]], pdf[~pdf["is_q"]]]
+        if sides[0].empty or sides[1].empty:
             return pd.DataFrame({"qid": [], "rid": [], "distance": [], "rlabel": []})
-        x = np.stack(qpdf["qfeat"].to_numpy()).astype(float)
-        y = np.stack(rpdf["rfeat"].to_numpy()).astype(float)
-        rid = rpdf["rid"].to_numpy()
-        qid = qpdf["qid"].to_numpy()
-        d2 = (x * x).sum(1)[:, None] + (y * y).sum(1)[None, :] - 2.0 * x @ y.T
-        mask = np.zeros(d2.shape, dtype=bool)
-        if exclude_self:
-            mask |= qid[:, None] == rid[None, :]
-        if same_group is not None:
-            eq = qpdf["qgroup"].to_numpy()[:, None] == rpdf["rgroup"].to_numpy()[None, :]
-            mask |= ~eq if same_group else eq
-        d2 = np.where(mask, np.inf, d2)
-        out_q, out_r, out_d = [], [], []
-        kk = min(k, y.shape[0])
-        for i in range(x.shape[0]):
-            row = d2[i]
-            finite = np.isfinite(row)
-            if not finite.any():
-                continue
-            m = min(kk, int(finite.sum()))
-            # Candidates: everything within a small tolerance of the m-th
-            # approximate distance, then exact distances and id order.
-            kth = np.partition(row, m - 1)[m - 1]
-            cand = np.nonzero(row <= kth + 1e-9 * (1.0 + abs(kth)))[0]
-            exact = np.sqrt(((y[cand] - x[i]) ** 2).sum(1))
-            order = np.lexsort((rid[cand], exact))[:m]
-            out_q.extend([qid[i]] * len(order))
-            out_r.extend(rid[cand][order])
-            out_d.extend(exact[order])
-        lab = rpdf.set_index("rid")["rlabel"]
-        return pd.DataFrame({"qid": np.asarray(out_q, dtype="int64"),
-                             "rid": np.asarray(out_r, dtype="int64"),
-                             "distance": np.asarray(out_d, dtype=float),
-                             "rlabel": lab.reindex(out_r).to_numpy()})
+        (x, ids, groups), (y, ref_ids, ref_groups) = (
+            (np.stack(side["feat"].to_numpy()).astype(float), side["id"].to_numpy(), side["grp"].to_numpy())
+            for side in sides)
+        nearest = _Nearest(x, ids, groups, k, False, None)
+        nearest.add(y, ref_ids, ref_groups, sides[1]["rlabel"].to_numpy(dtype=float, na_value=np.nan))
+        return pd.DataFrame(dict(zip(("qid", "rid", "distance", "rlabel"), nearest.columns())))
 
     cands = both.groupBy("cell", "qb", "rb").applyInPandas(block_group, NEIGHBOR_SCHEMA)
-    w = Window.partitionBy("qid").orderBy("distance", "rid")
     if repeated:
         cands = cands.groupBy("qid", "rid").agg(F.min("distance").alias("distance"), F.first("rlabel").alias("rlabel"))
-    return cands.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+    return _ranked(cands, k)
 
 
 def _centres(ref: DataFrame, n: int) -> np.ndarray:

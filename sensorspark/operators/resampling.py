@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from sensorspark.functions.keys import uniform
 from sensorspark.models.neighbors import knn
 from sensorspark.operators.ranking import hash_positions
+from sensorspark.session import staged
 
 K_NEIGHBORS = 5
 OUT_COLS = ["window_id", "parent_id", "neighbor_id", "label", "features", "synthetic"]
@@ -71,6 +72,7 @@ def _synthesize(rows: DataFrame, plan: DataFrame, seed: int) -> DataFrame:
 def smote(rows: DataFrame, seed: int = 42) -> DataFrame:
     """Grow every class to the majority's count with new rows spread evenly
     over its rows: each row parents ``floor(G / n)`` or one more."""
+    rows = staged(rows, "resampled-rows")
     d = _deficits(rows)
     ranked = hash_positions(rows.select("window_id", "label"), seed, ["window_id"],
                             partition_cols=["label"], pos_col="_pos", bounded_groups=True)

@@ -1,10 +1,13 @@
-"""The approximate neighbour search against all distances."""
+"""The neighbour searches against all distances."""
 
 from __future__ import annotations
 
+import re
+
 import numpy as np
+import pytest
 
-from sensorspark.models.neighbors import approx_knn
+from sensorspark.models.neighbors import approx_knn, knn
 
 
 def test_approximate_neighbours_are_mostly_the_true_ones(spark):
@@ -35,3 +38,26 @@ def test_queries_with_too_few_rows_nearby_are_searched_everywhere(spark):
     got = approx_knn(query, spark.createDataFrame(ref, "rid long, features array<double>"), 12,
                      cell_rows=2, probes=2, copies=1).groupBy("qid").count().collect()
     assert {r.qid: r["count"] for r in got} == {1: 12, 2: 12}
+
+
+@pytest.mark.parametrize("same_group", [True, False])
+def test_rows_of_allowed_groups_are_found_over_many_blocks(spark, same_group):
+    x = np.random.default_rng(5).integers(0, 4, (60, 3)).astype(float)  # many rows at equal distances
+    group = np.arange(60) % 3
+    rows = [(i, int(group[i]), x[i].tolist()) for i in range(60)]
+    query = spark.createDataFrame(rows, "qid long, qgroup int, features array<double>")
+    ref = spark.createDataFrame(rows, "rid long, rgroup int, features array<double>")
+    got: dict[int, list] = {}
+    for r in knn(query, ref, 4, 7, exclude_self=True, same_group=same_group).orderBy("qid", "rank").collect():
+        got.setdefault(r.qid, []).append(r.rid)
+    for i in range(60):
+        allowed = [j for j in range(60) if j != i and (group[i] == group[j]) == same_group]
+        assert got[i] == sorted(allowed, key=lambda j: (((x[i] - x[j]) ** 2).sum(), j))[:4]
+
+
+def test_only_matches_are_shuffled(spark, capsys):
+    rows = [(i, [float(i), 0.0]) for i in range(40)]
+    found = knn(spark.createDataFrame(rows, "qid long, features array<double>"),
+                spark.createDataFrame(rows, "rid long, features array<double>"), 2, block_rows=8)
+    found.explain()
+    assert set(re.findall(r"hashpartitioning\((\w+)", capsys.readouterr().out)) == {"qid"}
