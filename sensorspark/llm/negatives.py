@@ -236,9 +236,12 @@ class LabelledIndex:
                          *map(pa.array, (apart, near, inner[rows], outer[rows]))],
                         ["query_id", "leaf", "apart", "near", "inner", "outer"])
 
+        # The queries' file is small and their reach is not, so they are dealt to several tasks first.
         met = (queries.where(F.size("least") > 0).select("query_id", "v", F.array_min("least"), F.array_max("most"))
+               .repartition(1 + queries.count() // QUERY_PACK, "query_id")
                .mapInArrow(reach, "query_id long, leaf int, apart double, near double, inner double, outer double"))
-        blocks = self.blocks.select("leaf", "block", "low", "high")
+        # One short row for each block; the other side has one for each query and leaf, far more than its plan tells.
+        blocks = F.broadcast(self.blocks.select("leaf", "block", "low", "high"))
         near = F.greatest("near", "inner", F.col("apart") - F.col("high") - SLACK, F.col("low") - F.col("apart") - SLACK)
         return (met.join(blocks, "leaf").withColumn("near", near)
                 .where("near <= outer").where(F.col("apart") + F.col("high") + SLACK >= F.col("inner"))

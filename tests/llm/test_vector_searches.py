@@ -7,6 +7,7 @@ import pytest
 
 from sensorspark.llm import negatives, topk
 from sensorspark.llm.vectors import whole_vectors
+from sensorspark.session import staged
 
 SCHEMA = "vec_id long, embedding array<float>, label long, score string"
 
@@ -62,6 +63,15 @@ def test_a_tree_leaves_out_what_cannot_match(table):
     assert 0 < index._candidates(queries).count() < index.blocks.count() / 2
 
 
+def test_only_the_list_of_blocks_is_broadcast(table):
+    rows = whole_vectors(table, keep=["label"]).where("label is not null and size(v) = 8")
+    index = negatives.LabelledIndex(rows, 40)
+    queries = staged(rows.where("vec_id = 7").selectExpr(
+        "vec_id as query_id", "v", "label", "array(-1e9D) as least", "array(1e9D) as most"), "queries")
+    plan = index._candidates(queries)._jdf.queryExecution().executedPlan().toString()
+    assert "BuildRight" in plan and "BuildLeft" not in plan
+
+
 def test_no_rows_give_no_negatives(table):
     rows = whole_vectors(table, keep=["label"])
     assert negatives.hard_negatives(rows.limit(0), rows).isEmpty()
