@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sensorspark.operators import sequence
+from sensorspark.operators import sequence, splits
 
 
 @pytest.fixture(scope="module")
@@ -24,3 +24,14 @@ def test_positions_merge_rows_with_their_offsets(rows):
     assert "BroadcastHashJoin" not in plan(found)
     assert {(r.window_id, r.pos, r.m) for r in found.collect()} == {
         (i, i // 3, 3 if i % 3 < 2 else 2) for i in range(8)}
+
+
+def test_folds_are_broadcast_to_the_rows(spark, rows):
+    most = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # no side is small enough by itself
+    try:
+        found = splits.group_folds(rows, "subject_id", k=2)
+        assert "SortMergeJoin" not in plan(found)
+        assert found.count() == 8
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", most)
