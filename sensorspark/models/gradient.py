@@ -11,38 +11,18 @@ children are summed; a right child is its parent less its sibling.
 from __future__ import annotations
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from sensorspark.models.boosting import bin_matrix, thresholds
+from sensorspark.models.boosting import bin_matrix, binned_blocks, thresholds
 from sensorspark.models.common import TEST_FOLD, softmax_rows
-from sensorspark.session import staged
 
 BINS = 16
-BLOCK_ROWS = 1024
 #: Added to every leaf's curvature, which keeps leaves with few rows small.
 SHRINKAGE = 1.0
 #: A cut that no bin exceeds: all rows of the node go left.
 NO_SPLIT = 255
 
 
-def binned_blocks(frame: DataFrame, cuts) -> DataFrame:
-    """Bins, labels and folds of up to ``BLOCK_ROWS`` rows in one stored row."""
-    def pack(batches):
-        for batch in batches:
-            for at in range(0, batch.num_rows, BLOCK_ROWS):
-                part = batch.slice(at, BLOCK_ROWS)
-                x = part.column("features").flatten().to_numpy(zero_copy_only=False)
-                bins = bin_matrix(x.reshape(part.num_rows, -1), cuts).astype(np.uint8)
-                label, fold = (part.column(c).to_numpy(zero_copy_only=False).astype(np.int32)
-                               for c in ("label", "fold"))
-                yield pa.RecordBatch.from_pydict({"bins": [bins.tobytes()], "label": [label.tobytes()],
-                                                  "fold": [fold.tobytes()]})
-
-    return staged(frame.select("features", "label", "fold")
-                  .mapInArrow(pack, "bins binary, label binary, fold binary"), "binned")
-
-
 def descend(bins: np.ndarray, feature: np.ndarray, cut: np.ndarray, levels: int) -> np.ndarray:
     """Node that each row reaches in each tree, counted within its level.
 
