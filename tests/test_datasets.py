@@ -26,7 +26,7 @@ def test_presets_split_records_and_keep_strides(spark, sf001, tmp_path):
 def test_windows_are_written_without_sorting_or_repeating_them(spark, sf001, tmp_path):
     """Stored windows take a fraction of their samples' size, and old folders do not outlive a new run."""
     (tmp_path / "windows" / "shard=99" / "split=train").mkdir(parents=True)
-    for build in (ecg.prepare_signal_dataset, ecg.sharded_signal_dataset):
+    for build in (ecg.prepare_signal_dataset, ecg.signal_dataset_presets, ecg.sharded_signal_dataset):
         windows = build(spark, sf001, out_dir=str(tmp_path))
         samples = windows.count() * ecg.WINDOW_SIZE * 8
         stored = sum(f.stat().st_size for f in (tmp_path / "windows").rglob("*.parquet"))
