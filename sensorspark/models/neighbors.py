@@ -26,6 +26,8 @@ from sensorspark.session import ship_package, staged
 BLOCK_ROWS = 4096
 #: Pairs whose exact distances are computed at a time.
 SLICE = 8192
+#: Queries that are compared with a reference block at a time; their distances take a few copies.
+STRIP = 512
 #: Cells of the approximate search; their centres are sent to every task.
 MOST_CELLS = 4096
 NEIGHBOR_SCHEMA = "qid long, rid long, distance double, rlabel int"
@@ -42,17 +44,23 @@ class _Nearest:
         self.kth = np.full(len(x), np.inf)  # squared distance of what stands k-th
         self.found = (np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0), np.empty(0))
 
-    def add(self, y: np.ndarray, ids: np.ndarray, groups: np.ndarray, labels: np.ndarray) -> None:
-        apart = self.norms[:, None] + (y * y).sum(1)[None, :] - 2.0 * self.x @ y.T
+    def _close(self, strip: slice, y: np.ndarray, ids: np.ndarray, groups: np.ndarray):
+        """Places of the strip's queries and of the reference rows that may be among their nearest."""
+        apart = self.norms[strip, None] + (y * y).sum(1)[None, :] - 2.0 * self.x[strip] @ y.T
         if self.exclude_self:
-            apart[self.ids[:, None] == ids[None, :]] = np.inf
+            apart[self.ids[strip, None] == ids[None, :]] = np.inf
         if self.same_group is not None:
-            apart[(self.groups[:, None] == groups[None, :]) != self.same_group] = np.inf
-        most = self.kth
+            apart[(self.groups[strip, None] == groups[None, :]) != self.same_group] = np.inf
+        most = self.kth[strip]
         if len(y) >= self.k and np.isinf(most).any():
             most = np.minimum(most, np.partition(apart, self.k - 1, axis=1)[:, self.k - 1])
         # Everything within a small tolerance of the k-th place, then exact distances and id order.
         at, col = np.nonzero((apart <= (most + 1e-9 * (1.0 + np.abs(most)))[:, None]) & (apart < np.inf))
+        return at + strip.start, col
+
+    def add(self, y: np.ndarray, ids: np.ndarray, groups: np.ndarray, labels: np.ndarray) -> None:
+        close = [self._close(slice(i, i + STRIP), y, ids, groups) for i in range(0, len(self.x), STRIP)]
+        at, col = (np.concatenate(c) for c in zip(*close))
         exact = [np.sqrt(((y[col[i:i + SLICE]] - self.x[at[i:i + SLICE]]) ** 2).sum(1))
                  for i in range(0, len(at), SLICE)]
         at, ids, exact, labels = (np.concatenate(c) for c in zip(
