@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import re
+import tracemalloc
 
 import numpy as np
 import pytest
 
-from sensorspark.models.neighbors import approx_knn, knn
+from sensorspark.models.neighbors import BLOCK_ROWS, _Nearest, approx_knn, knn
 
 
 def test_approximate_neighbours_are_mostly_the_true_ones(spark):
@@ -61,3 +62,18 @@ def test_only_matches_are_shuffled(spark, capsys):
                 spark.createDataFrame(rows, "rid long, features array<double>"), 2, block_rows=8)
     found.explain()
     assert set(re.findall(r"hashpartitioning\((\w+)", capsys.readouterr().out)) == {"qid"}
+
+
+def test_comparing_blocks_takes_little_memory():
+    rng = np.random.default_rng(3)
+    x, y = rng.normal(size=(2, BLOCK_ROWS, 8))
+    ids, none = np.arange(len(x)), np.zeros(len(x))
+    tracemalloc.start()
+    nearest = _Nearest(x, ids, none, 5, False, None)
+    nearest.add(y, ids, none, none)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 100e6
+    query, ref, apart, _ = nearest.columns()
+    exact = np.sort(np.sqrt(((y - x[700]) ** 2).sum(1)))[:5]
+    assert np.allclose(apart[query == 700], exact)
