@@ -15,15 +15,24 @@ from sensorspark.session import staged
 from sensorspark.sources.tables import table_path
 
 
+#: Languages of the corpus: those of its benchmark and its vocabulary.
+LANGUAGES = ["en"]
+
+
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without any letter; fill in the language where it is missing and can be told."""
+    """Keep documents whose text is in one of ``LANGUAGES``; fill in the language where it is missing.
+
+    The text decides, not the given language.  Where nothing tells languages
+    apart, all documents with a letter stay.
+    """
     rest = F.struct([c for c in docs.columns if c != "text"]).alias("_rest")  # its names may clash with the result's
     found = language.identify_languages(docs.select("doc_id", "text", rest), language.fit_languages(docs),
                                         ["_rest", "text"])
     told = F.when(F.col("lang_pred") != language.UNKNOWN, F.col("lang_pred"))
     columns = {c: F.col("_rest")[c] for c in docs.columns} | {"text": F.col("text")}
     columns["lang"] = F.coalesce(columns["lang"], told)
-    return found.where(F.col("text").rlike(r"\p{L}")).select([columns[c].alias(c) for c in docs.columns])
+    wanted = F.col("text").rlike(r"\p{L}") & F.coalesce(told.isin(LANGUAGES), F.lit(True))
+    return found.where(wanted).select([columns[c].alias(c) for c in docs.columns])
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -38,3 +38,12 @@ def test_columns_may_have_the_names_of_results(spark, tmp_path):
         kept = stage(spark, docs, str(tmp_path))
         assert kept.columns == docs.columns
         assert {(r.score, r.lang_pred, r.copies) for r in kept.collect()} <= {(0.5, "x", 7), (0.1, "y", 8)}
+
+
+def test_texts_in_other_languages_go(spark):
+    """Made up for the test: the last row's given language is wrong, and one has none."""
+    german = "der alte Hund liegt vor dem Haus und schaut auf die Strasse"
+    docs = spark.createDataFrame([(1, ONE, "en"), (2, TWO, "en"), (3, THREE, None), (4, german, "de"),
+                                  (5, german + " und wartet", "de"), (6, "vor dem Haus liegt der alte Hund", None)], DOC)
+    kept = corpus_pipeline.identify_language(spark, docs, "").collect()
+    assert {(r.doc_id, r.lang) for r in kept} == {(1, "en"), (2, "en"), (3, "en")}
