@@ -45,7 +45,12 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))["_row"]
     kept = (groups.select(F.col("doc_id").alias("_row"), "component_id").join(keyed.select("_row", "doc_id"), "_row")
             .groupBy("component_id").agg(first.alias("_row")).select("_row"))
-    return keyed.join(staged(kept, "kept-rows"), "_row", "left_semi").select(docs.columns)
+    # A bit for each row, so the texts need not be shuffled to meet the rows that stay.
+    place, bit = F.bitmap_bucket_number("_row"), F.bitmap_bit_position("_row")
+    bits = staged(kept.groupBy(place.alias("_place")).agg(F.bitmap_construct_agg(bit).alias("_bits")), "kept-rows")
+    octet = F.conv(F.hex(F.substring("_bits", (bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    return (keyed.withColumn("_place", place).join(F.broadcast(bits), "_place")
+            .where(F.getbit(octet, bit % 8) == 1).select(docs.columns))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 
 DOC = "doc_id long, text string, lang string"
@@ -47,3 +49,16 @@ def test_texts_in_other_languages_go(spark):
                                   (5, german + " und wartet", "de"), (6, "vor dem Haus liegt der alte Hund", None)], DOC)
     kept = corpus_pipeline.identify_language(spark, docs, "").collect()
     assert {(r.doc_id, r.lang) for r in kept} == {(1, "en"), (2, "en"), (3, "en")}
+
+
+def test_texts_are_not_shuffled_to_drop_duplicates(spark):
+    docs = spark.range(40_000).select(F.col("id").alias("doc_id"), F.sha2(F.col("id").cast("string"), 256).alias("text"),
+                                      F.lit("en").alias("lang")).repartition(3)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "10k")
+    try:
+        kept = corpus_pipeline.drop_near_duplicates(spark, docs.unionByName(docs), "")
+        assert kept.count() == kept.select("doc_id").distinct().count() > 39_000
+        assert "SortMergeJoin" not in kept._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
