@@ -1,26 +1,31 @@
 """Gradient-boosted trees for every fold at once, from shared histogram passes.
 
 Rows are binned once and stored in blocks.  Each level of each boosting stage
-is one pass over the blocks: a task works out its rows' gradients from the
-trees so far (no state is kept between passes, so a lost task is simply run
-again) and sums them per (fold, class, node, feature, bin) with one matrix
-product.  The sums have a fixed size, whatever the number of rows.  Only left
+is one pass over the blocks: a task works out its rows' gradients from their
+stored margins and the few trees that came since, and sums them per (fold, class, node, feature, bin) with one matrix
+product.  Every few stages the blocks are written anew with the margins so far,
+so a pass takes no longer at the last stage than at the first.  The sums have a fixed size, whatever the number of rows.  Only left
 children are summed; a right child is its parent less its sibling.
 """
 
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from sensorspark.models.boosting import bin_matrix, binned_blocks, thresholds
 from sensorspark.models.common import TEST_FOLD, softmax_rows
+from sensorspark.session import staged
 
 BINS = 16
 #: Added to every leaf's curvature, which keeps leaves with few rows small.
 SHRINKAGE = 1.0
 #: A cut that no bin exceeds: all rows of the node go left.
 NO_SPLIT = 255
+#: Stages after which the rows' margins are stored.
+KEPT_STAGES = 5
 
 
 def descend(bins: np.ndarray, feature: np.ndarray, cut: np.ndarray, levels: int) -> np.ndarray:
@@ -50,10 +55,14 @@ class Ensemble:
         self.cut = np.concatenate([self.cut, cut])
         self.leaf = np.concatenate([self.leaf, leaf])
 
+    def margins(self, bins: np.ndarray, begin: int = 0) -> np.ndarray:
+        """Summed leaves of the trees from the ``begin``-th on, by row and class."""
+        leaf = self.leaf[begin:]
+        node = descend(bins, self.feature[begin:], self.cut[begin:], self.depth)
+        return leaf[np.arange(len(leaf))[None, :], node].reshape(len(bins), -1, self.n_classes).sum(axis=1)
+
     def proba(self, bins: np.ndarray) -> np.ndarray:
-        node = descend(bins, self.feature, self.cut, self.depth)
-        values = self.leaf[np.arange(len(self.leaf))[None, :], node]
-        return softmax_rows(values.reshape(len(bins), -1, self.n_classes).sum(axis=1))
+        return softmax_rows(self.margins(bins))
 
 
 def best_splits(sums: np.ndarray):
@@ -79,6 +88,24 @@ def best_splits(sums: np.ndarray):
     return feature, np.where(none, NO_SPLIT, cut), children
 
 
+def _margins(row, models: dict[int, Ensemble], bins: np.ndarray, begin: int) -> np.ndarray:
+    """Margins of a block's rows under each model: those stored plus those of the trees from ``begin`` on."""
+    since = np.stack([model.margins(bins, begin) for model in models.values()])
+    return since if row["margins"] is None else since + np.frombuffer(row["margins"]).reshape(since.shape)
+
+
+def _with_margins(blocks: DataFrame, models: dict[int, Ensemble], begin: int) -> DataFrame:
+    """The blocks, written with their rows' margins under the trees so far."""
+    def run(batches):
+        for batch in batches:
+            for row in batch.to_pylist():
+                bins = np.frombuffer(row["bins"], np.uint8).reshape(len(row["label"]) // 4, -1)
+                row["margins"] = _margins(row, models, bins, begin).tobytes()
+                yield pa.RecordBatch.from_pydict({c: [v] for c, v in row.items()})
+
+    return staged(blocks.mapInArrow(run, blocks.schema), "margins")
+
+
 def train_folds(frame: DataFrame, folds: list[int], n_classes: int, stages: int, depth: int, rate: float):
     """One ensemble per held-out fold and one for all rows (``TEST_FOLD``).
 
@@ -87,25 +114,28 @@ def train_folds(frame: DataFrame, folds: list[int], n_classes: int, stages: int,
     """
     d = len(frame.select("features").first()["features"])
     cuts = thresholds(frame, d, BINS)
-    blocks = binned_blocks(frame, cuts)
+    blocks = binned_blocks(frame, cuts).withColumn("margins", F.lit(None).cast("binary"))
     models = {f: Ensemble(n_classes, depth) for f in [*folds, TEST_FOLD]}
     shape = (len(models), n_classes)
 
-    for _ in range(stages):
+    begin = 0
+    for stage in range(stages):
+        if stage and stage % KEPT_STAGES == 0:
+            blocks, begin = _with_margins(blocks, models, begin), stage * n_classes
         feature = np.zeros((*shape, 2 ** depth - 1), np.int64)
         cut = np.full_like(feature, NO_SPLIT)
         parents = None
         for level in range(depth):
             lefts = range(0, 2 ** level, 2)
 
-            def gradient_sums(rows, level=level, lefts=lefts, feature=feature, cut=cut):
+            def gradient_sums(rows, level=level, lefts=lefts, feature=feature, cut=cut, begin=begin):
                 total = 0.0
                 for row in rows:
                     label, fold = np.frombuffer(row["label"], np.int32), np.frombuffer(row["fold"], np.int32)
                     bins = np.frombuffer(row["bins"], np.uint8).reshape(len(label), d)
                     columns = []
-                    for i, (held, model) in enumerate(models.items()):
-                        p = model.proba(bins)
+                    for i, (held, margins) in enumerate(zip(models, _margins(row, models, bins, begin))):
+                        p = softmax_rows(margins)
                         used = (fold != held)[:, None]
                         gradient = (np.eye(n_classes)[label] - p) * used
                         curvature = p * (1 - p) * used

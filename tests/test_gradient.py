@@ -48,3 +48,20 @@ def test_learns_classes_and_keeps_held_out_labels_apart(spark):
     again = fit(changed)
     assert np.allclose(scores[0], again[0])
     assert not np.allclose(scores[1], again[1])
+
+
+def test_a_pass_descends_only_the_trees_since_margins_were_stored(spark, monkeypatch):
+    rng = np.random.default_rng(6)
+    x = rng.uniform(-1, 1, (90, 3))
+    frame = spark.createDataFrame([(row.tolist(), int(row[0] > 0), i % 3) for i, row in enumerate(x)],
+                                  "features array<double>, label int, fold int")
+    found = {}
+    for kept in (2, 100):
+        monkeypatch.setattr(G, "KEPT_STAGES", kept)
+        begins, stored = [], G._with_margins
+        monkeypatch.setattr(G, "_with_margins", lambda b, m, begin: begins.append(begin) or stored(b, m, begin))
+        models, cuts = G.train_folds(frame, [0, 1, 2], 2, stages=5, depth=2, rate=0.3)
+        monkeypatch.setattr(G, "_with_margins", stored)
+        assert begins == ([0, 4] if kept == 2 else [])
+        found[kept] = G.scorer(models[TEST_FOLD], cuts)(x)
+    assert np.allclose(found[2], found[100])
