@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 import pytest
-
 from pyspark.sql import functions as F
 
 from sensorspark.models import forest as M
+from sensorspark.plans.learners import bagging
+from sensorspark.sources.tables import FEATURE_COLS, N_FEATURES
 
 
 @pytest.fixture(scope="module")
@@ -28,7 +30,7 @@ def _scores(frame, node_rows):
 
 def test_same_forest_wherever_nodes_are_split_and_however_rows_are_dealt(frame):
     whole, none = _scores(frame, 1000)
-    cut, tops = _scores(frame.repartition(5), 60)
+    cut, tops = _scores(frame.repartition(5), 140)
     assert not none and len(tops) == 16
     assert len(whole) == 300 and whole == cut
     label = {r["window_id"]: r["label"] for r in frame.collect()}
@@ -43,3 +45,18 @@ def test_trees_grow_until_leaves_are_pure():
     label = rng.integers(0, 3, 400)
     tree = M.grow(bins, label, np.arange(400), M._root(1, 0, 0), 3)
     assert (tree.leaves[tree.child[tree.ends(bins)]].argmax(axis=1) == label).mean() > 0.99
+
+
+def test_bagging_scores_every_window_once(spark, tmp_path):
+    rng = np.random.default_rng(2)
+    for name, size in (("activity_windows", 60), ("unlabeled_windows", 9)):
+        activity = np.arange(size) % 2 + 1
+        x = rng.normal(size=(size, N_FEATURES)) + 3 * activity[:, None]
+        columns = {"window_id": np.arange(size), "subject_id": np.arange(size) // 10} | dict(zip(FEATURE_COLS, x.T))
+        if name == "activity_windows":
+            columns["activity"] = activity.astype("int32")
+        pd.DataFrame(columns).to_parquet(tmp_path / f"{name}.parquet")
+    rows = bagging(spark, str(tmp_path), bags=2, trees=3).collect()
+    assert sorted((r["scored"], r["window_id"]) for r in rows) == [
+        *(("oof", i) for i in range(60)), *(("test", i) for i in range(9))]
+    assert np.mean([r["prediction"] == r["window_id"] % 2 + 1 for r in rows]) > 0.9
